@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playmart.catalogue import Catalogue
 from playmart.operators.links import GENRE, PLATFORM, TAG
-from playmart.plans import analyses, marts, staging
+from playmart.plans import analyses, ingest, integrity, landing, marts, staging
 from playmart.sources.tables import Warehouse
 
 
@@ -169,3 +169,142 @@ def esrb_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
 def metacritic_rating_correlation(spark: SparkSession, source_dir: str) -> DataFrame:
     c = Catalogue(spark, source_dir)
     return analyses.metacritic_rating_correlation(c.stg_games, c.genres)
+
+
+# ---- landed pages -------------------------------------------------------------------
+
+def _pages(spark: SparkSession, source_dir: str) -> DataFrame:
+    return Catalogue(spark, source_dir).table("game_pages")
+
+
+def page_records(spark: SparkSession, source_dir: str) -> DataFrame:
+    return landing.page_records_view(_pages(spark, source_dir))
+
+
+def run_page_scan(spark: SparkSession, source_dir: str) -> DataFrame:
+    return landing.run_page_scan(_pages(spark, source_dir))
+
+
+def run_page_scan_skip_empty(spark: SparkSession, source_dir: str) -> DataFrame:
+    return landing.run_page_scan_skip_empty(_pages(spark, source_dir))
+
+
+def missing_fields_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    return landing.missing_fields_report(_pages(spark, source_dir))
+
+
+def flatten_game_records(spark: SparkSession, source_dir: str) -> DataFrame:
+    return landing.flatten_game_records(_pages(spark, source_dir))
+
+
+def latest_game_versions(spark: SparkSession, source_dir: str) -> DataFrame:
+    return landing.latest_game_versions(_pages(spark, source_dir))
+
+
+def new_records_since_watermark(spark: SparkSession, source_dir: str) -> DataFrame:
+    c = Catalogue(spark, source_dir)
+    return landing.new_records_since_watermark(c.table("game_pages"), c.raw_games)
+
+
+def page_fetch_quality(spark: SparkSession, source_dir: str) -> DataFrame:
+    return landing.page_fetch_quality(_pages(spark, source_dir))
+
+
+def quarantine_bad_records(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Writes the failing fields to the quarantine table and returns it."""
+    _, bad = landing.quarantine_bad_records(_pages(spark, source_dir))
+    return _store(spark, source_dir, "landing", "quarantine_game_records", bad)
+
+
+def late_runs(spark: SparkSession, source_dir: str) -> DataFrame:
+    return landing.late_runs(_pages(spark, source_dir))
+
+
+def game_version_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _store(spark, source_dir, "marts", "game_version_history", landing.game_version_history(_pages(spark, source_dir)))
+
+
+def landing_feed_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    c = Catalogue(spark, source_dir)
+    return landing.landing_feed_reconciliation(c.raw_games, c.table("game_pages"))
+
+
+def new_games_per_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    c = Catalogue(spark, source_dir)
+    return landing.new_games_per_day(c.table("game_pages"), c.raw_games)
+
+
+# ---- landing tables ---------------------------------------------------------------------
+
+def _land(spark: SparkSession, source_dir: str, name: str, df: DataFrame) -> DataFrame:
+    return _store(spark, source_dir, "landing", name, df)
+
+
+def ingest_games_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Loads every landed run into the games landing table (seeded from the raw snapshot)."""
+    c = Catalogue(spark, source_dir)
+    return _land(spark, source_dir, "games", ingest.ingest_games(c.table("game_pages"), c.raw_games))
+
+
+def ingest_games_narrow(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The scheduled daily job over every landed day, into its own copy of the landing table."""
+    c = Catalogue(spark, source_dir)
+    return _land(spark, source_dir, "games_scheduled", ingest.ingest_games_narrow(c.table("game_pages"), c.raw_games))
+
+
+def backfill_days(spark: SparkSession, source_dir: str, start: str = "2024-01-01", end: str = "2024-03-31") -> DataFrame:
+    c = Catalogue(spark, source_dir)
+    return _land(spark, source_dir, "games_backfill",
+                 ingest.backfill_days(c.table("game_pages"), c.raw_games, start, end))
+
+
+def _ingest_lookup(spark: SparkSession, source_dir: str, endpoint: str, cap: int | None = None) -> DataFrame:
+    c = Catalogue(spark, source_dir)
+    merged = ingest.ingest_lookup(c.table("lookup_pages"), c.table(f"raw_{endpoint}"), endpoint, cap)
+    return _land(spark, source_dir, endpoint, merged)
+
+
+def ingest_genres(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _ingest_lookup(spark, source_dir, "genres")
+
+
+def ingest_platforms(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _ingest_lookup(spark, source_dir, "platforms")
+
+
+def ingest_stores(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _ingest_lookup(spark, source_dir, "stores")
+
+
+def ingest_tags(spark: SparkSession, source_dir: str, cap: int = 20) -> DataFrame:
+    return _ingest_lookup(spark, source_dir, "tags", cap)
+
+
+def replicate_landing_games(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Copies the games landing table to the raw layer as a full snapshot (replacing the last one)."""
+    return _store(spark, source_dir, "raw", "games", Catalogue(spark, source_dir).raw_games)
+
+
+# ---- integrity checks -----------------------------------------------------------------
+
+def _lookups(c: Catalogue) -> dict[str, DataFrame]:
+    return {"genre": c.table("raw_genres"), "platform": c.table("raw_platforms"),
+            "store": c.table("raw_stores"), "tag": c.table("raw_tags")}
+
+
+def orphan_links(spark: SparkSession, source_dir: str) -> DataFrame:
+    c = Catalogue(spark, source_dir)
+    return integrity.orphan_links(c.raw_games, _lookups(c))
+
+
+def lookup_count_drift(spark: SparkSession, source_dir: str) -> DataFrame:
+    c = Catalogue(spark, source_dir)
+    return integrity.lookup_count_drift(c.bridges(), _lookups(c))
+
+
+def duplicate_game_names(spark: SparkSession, source_dir: str) -> DataFrame:
+    return integrity.duplicate_game_names(Catalogue(spark, source_dir).raw_games)
+
+
+def tag_name_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return integrity.tag_name_conflicts(Catalogue(spark, source_dir).table("raw_tags"))

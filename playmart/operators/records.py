@@ -20,7 +20,7 @@ TIMESTAMP_RE = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})T([0-9]{2}):([0-9]{2}):([0-9]{
 def strict_date(text: str | Column) -> Column:
     """``YYYY-MM-DD`` text as a date; any other text (``""`` included) gives NULL."""
     c = col_(text)
-    return F.when(c.rlike(DATE_RE), F.try_to_date(c, F.lit("yyyy-MM-dd")))
+    return F.when(c.rlike(DATE_RE), F.try_to_date(c, "yyyy-MM-dd"))
 
 
 def strict_timestamp(text: str | Column) -> Column:

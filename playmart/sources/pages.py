@@ -69,8 +69,8 @@ def scan_runs(pages: DataFrame, run_cols: list[str] | None = None, cap: int | No
     results are empty or absent (only when ``empty_ends``), else ``end`` when
     ``next`` is unset, else ``cap`` when k equals ``cap``; otherwise it goes on.
 
-    Returns the page rows with ``outcome`` (of the run), ``is_read`` and
-    ``stop_page`` added.  One window pass over each run's pages does the work.
+    Returns the page rows with ``outcome`` (of the run), ``is_read``,
+    ``stop_page`` and ``run_first_fetched_at`` (the run's earliest landing) added.  One window pass over each run's pages does the work.
     """
     run_cols = run_cols or ["run_id"]
     code = (
@@ -92,6 +92,7 @@ def scan_runs(pages: DataFrame, run_cols: list[str] | None = None, cap: int | No
         .withColumn("_landed", F.max("_rank").over(whole_run))
         .withColumn("_first_stop", F.min(F.when(F.col("stop_code").isNotNull(), F.col("page"))).over(whole_run))
         .withColumn("_missing_at", F.coalesce("_first_gap", F.col("_landed") + 1))
+        .withColumn("run_first_fetched_at", F.min("fetched_at").over(whole_run))
     )
     if cap is not None:
         # Pages beyond the cap are never requested, so a gap after it is no miss.
