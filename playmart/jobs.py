@@ -11,8 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playmart.catalogue import Catalogue
 from playmart.operators.links import GENRE, PLATFORM, TAG
-from playmart.plans import analyses, ingest, integrity, landing, marts, staging
+from playmart.plans import analyses, ingest, integrity, landing, marts, sketches, staging, tag_graph, warehouse
 from playmart.sources.tables import Warehouse
+from playmart.streaming import pages_stream
+from playmart.streaming.pages_stream import PageStream
 
 
 def _store(spark: SparkSession, source_dir: str, layer: str, name: str, df: DataFrame) -> DataFrame:
@@ -308,3 +310,62 @@ def duplicate_game_names(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def tag_name_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
     return integrity.tag_name_conflicts(Catalogue(spark, source_dir).table("raw_tags"))
+
+
+# ---- tag graph and sketches -----------------------------------------------------------
+
+def _tag_links(c: Catalogue) -> DataFrame:
+    return analyses.game_links(c.stg_games, TAG, c.tags, ["game_key"])
+
+
+def tag_cooccurrence(spark: SparkSession, source_dir: str) -> DataFrame:
+    return tag_graph.tag_cooccurrence(_tag_links(Catalogue(spark, source_dir)))
+
+
+def tag_pagerank(spark: SparkSession, source_dir: str) -> DataFrame:
+    return tag_graph.tag_pagerank(_tag_links(Catalogue(spark, source_dir)))
+
+
+def approx_distinct_games_per_tag(spark: SparkSession, source_dir: str) -> DataFrame:
+    return sketches.approx_distinct_games_per_tag(_tag_links(Catalogue(spark, source_dir)))
+
+
+def approx_rating_quantiles_by_platform(spark: SparkSession, source_dir: str) -> DataFrame:
+    c = Catalogue(spark, source_dir)
+    return sketches.approx_rating_quantiles_by_platform(
+        analyses.game_links(c.stg_games, PLATFORM, c.platforms, ["game_key", "rating"]))
+
+
+def approx_top_tags(spark: SparkSession, source_dir: str) -> DataFrame:
+    return sketches.approx_top_tags(_tag_links(Catalogue(spark, source_dir)))
+
+
+def build_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Builds all nineteen models into the source folder's warehouse; one row per model."""
+    c = Catalogue(spark, source_dir)
+    raw = {n: c.table(n) for n in ("raw_games", "raw_genres", "raw_platforms", "raw_stores", "raw_tags")}
+    return warehouse.build_warehouse(spark, raw, Warehouse.for_source(spark, source_dir))
+
+
+# ---- continuous jobs ----------------------------------------------------------------------
+
+def _page_stream(spark: SparkSession, source_dir: str, job: str) -> PageStream:
+    return PageStream(source_dir, "game_pages*.parquet", Warehouse.for_source(spark, source_dir), job)
+
+
+def stream_upsert_games(spark: SparkSession, source_dir: str) -> DataFrame:
+    src = _page_stream(spark, source_dir, "stream_upsert_games")
+    return pages_stream.stream_upsert_games(spark, src, Catalogue(spark, source_dir).raw_games)
+
+
+def stream_latest_versions(spark: SparkSession, source_dir: str) -> DataFrame:
+    return pages_stream.stream_latest_versions(spark, _page_stream(spark, source_dir, "stream_latest_versions"))
+
+
+def stream_new_games(spark: SparkSession, source_dir: str) -> DataFrame:
+    src = _page_stream(spark, source_dir, "stream_new_games")
+    return pages_stream.stream_new_games(spark, src, Catalogue(spark, source_dir).raw_games)
+
+
+def stream_page_quality(spark: SparkSession, source_dir: str) -> DataFrame:
+    return pages_stream.stream_page_quality(spark, _page_stream(spark, source_dir, "stream_page_quality"))

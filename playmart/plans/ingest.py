@@ -48,16 +48,27 @@ def winners(records: DataFrame, key: str, in_run_order: list[Column]) -> DataFra
     return records.groupBy(key).agg(F.max_by(payload, order).alias("_w")).select(key, "_w.*")
 
 
-def game_batch(game_pages: DataFrame, cap: int | None = 20, empty_ends: bool = True,
-               failing_fields: list[str] | None = None) -> DataFrame:
-    """Winning landing rows (23 columns) from the successful runs of a game landing log."""
+def game_batch_with_runs(game_pages: DataFrame, cap: int | None = 20, empty_ends: bool = True,
+                         failing_fields: list[str] | None = None) -> DataFrame:
+    """Winning landing rows (23 columns) from the successful runs of a game landing log.
+
+    Also returns the winning record's run order as ``_run_first_fetched_at``
+    and ``_run_id``, which lets a continuous load merge runs in any order.
+    """
     recs = parse_game_records(read_run_records(game_pages, cap, empty_ends))
     failing = failing_fields if failing_fields is not None else GAME_FAILING_FIELDS
     ok = drop_failed_runs(recs, F.size(field_failures(F.col("r"), failing)) > 0)
     rows = ok.where(F.col("rid").isNotNull()).select(
-        *RUN_ORDER, "page", "position", *landing_columns(F.col("r"), F.col("rid")))
+        *RUN_ORDER, F.col("run_first_fetched_at").alias("_run_first_fetched_at"), F.col("run_id").alias("_run_id"),
+        "page", "position", *landing_columns(F.col("r"), F.col("rid")))
     in_run = [F.col("updated_at").isNotNull(), F.col("updated_at"), F.col("page"), F.col("position")]
-    return winners(rows, "game_id", in_run).select(*[f.name for f in schemas.RAW_GAMES.fields])
+    return winners(rows, "game_id", in_run).select(*schemas.RAW_GAMES.fieldNames(), "_run_first_fetched_at", "_run_id")
+
+
+def game_batch(game_pages: DataFrame, cap: int | None = 20, empty_ends: bool = True,
+               failing_fields: list[str] | None = None) -> DataFrame:
+    """Winning landing rows (23 columns) from the successful runs of a game landing log."""
+    return game_batch_with_runs(game_pages, cap, empty_ends, failing_fields).select(*schemas.RAW_GAMES.fieldNames())
 
 
 def ingest_games(game_pages: DataFrame, target: DataFrame, cap: int | None = 20) -> DataFrame:

@@ -18,13 +18,13 @@ from playmart.sources.pages import (distinct_landings, parse_envelopes, run_summ
 PAGE_KEYS = ["fetch_id", "run_id", "day", "page", "fetched_at"]
 
 
-def page_records(game_pages: DataFrame) -> DataFrame:
+def page_records(game_pages: DataFrame, dedupe: bool = True) -> DataFrame:
     """One row per record of every usable page (status 200, JSON object with results).
 
     ``game_id`` is the record's id when it is an integer number; ``updated`` is
     its update time when it is a ``YYYY-MM-DDTHH:MM:SS`` text.  Repeats stay.
     """
-    recs = unnest_records(usable_pages(game_pages), PAGE_KEYS)
+    recs = unnest_records(usable_pages(game_pages, dedupe), PAGE_KEYS)
     recs = parse_game_records(recs)
     return recs.select(*PAGE_KEYS, "position", F.col("rid").alias("game_id"),
                        strict_timestamp(F.col("r.updated")).alias("updated"), "record", "r")

@@ -44,9 +44,14 @@ def parse_envelopes(pages: DataFrame) -> DataFrame:
     )
 
 
-def usable_pages(pages: DataFrame) -> DataFrame:
-    """Distinct landings with status 200 whose body is a JSON object holding a results array."""
-    return parse_envelopes(distinct_landings(pages)).where(F.col("ok") & F.col("results").isNotNull())
+def usable_pages(pages: DataFrame, dedupe: bool = True) -> DataFrame:
+    """Distinct landings with status 200 whose body is a JSON object holding a results array.
+
+    ``dedupe=False`` keeps repeated landings, for consumers (such as streaming
+    max/min state) on which identical copies have no effect.
+    """
+    pages = distinct_landings(pages) if dedupe else pages
+    return parse_envelopes(pages).where(F.col("ok") & F.col("results").isNotNull())
 
 
 def unnest_records(pages: DataFrame, keep: list[str]) -> DataFrame:
