@@ -24,18 +24,32 @@ MODEL_ORDER = [
 ]
 
 
-def build_staging(raw: dict[str, DataFrame], wh: Warehouse, full_refresh: bool = False) -> dict[str, DataFrame]:
-    out = {}
+def update_stg_games(raw_games: DataFrame, wh: Warehouse, full_refresh: bool = False) -> DataFrame:
+    """Runs the incremental staging-games model against the stored table.
+
+    Reads the stored table's high-water mark, deletes and inserts the newer raw
+    rows by ``game_id`` and rewrites the table; builds it in full when it is
+    absent or on ``full_refresh``.
+    """
     existing = None if full_refresh else wh.read("staging", "stg_games")
     if existing is None:
-        out["stg_games"] = wh.write(staging.stg_games(raw["raw_games"]), "staging", "stg_games")
-    else:
-        out["stg_games"] = wh.rewrite(staging.stg_games_incremental(existing, raw["raw_games"]), "staging", "stg_games")
+        return wh.write(staging.stg_games(raw_games), "staging", "stg_games")
+    return wh.rewrite(staging.stg_games_incremental(existing, raw_games), "staging", "stg_games")
+
+
+def update_stg_tags(raw_tags: DataFrame, wh: Warehouse, full_refresh: bool = False) -> DataFrame:
+    """Runs the incremental staging-tags model: replace by ``tag_id``, keep tags gone from the source."""
     existing = None if full_refresh else wh.read("staging", "stg_tags")
     if existing is None:
-        out["stg_tags"] = wh.write(staging.stg_tags(raw["raw_tags"]), "staging", "stg_tags")
-    else:
-        out["stg_tags"] = wh.rewrite(staging.stg_tags_incremental(existing, raw["raw_tags"]), "staging", "stg_tags")
+        return wh.write(staging.stg_tags(raw_tags), "staging", "stg_tags")
+    return wh.rewrite(staging.stg_tags_incremental(existing, raw_tags), "staging", "stg_tags")
+
+
+def build_staging(raw: dict[str, DataFrame], wh: Warehouse, full_refresh: bool = False) -> dict[str, DataFrame]:
+    out = {
+        "stg_games": update_stg_games(raw["raw_games"], wh, full_refresh),
+        "stg_tags": update_stg_tags(raw["raw_tags"], wh, full_refresh),
+    }
     out["stg_genres"] = wh.write(staging.stg_genres(raw["raw_genres"]), "staging", "stg_genres")
     out["stg_platforms"] = wh.write(staging.stg_platforms(raw["raw_platforms"]), "staging", "stg_platforms")
     out["stg_stores"] = wh.write(staging.stg_stores(raw["raw_stores"]), "staging", "stg_stores")
