@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playmart.catalogue import Catalogue
 from playmart.operators.links import GENRE, PLATFORM, TAG
-from playmart.plans import analyses, ingest, integrity, landing, marts, sketches, staging, tag_graph, warehouse
+from playmart.plans import analyses, ingest, integrity, landing, learning, marts, sketches, staging, tag_graph, warehouse
 from playmart.sources.tables import Warehouse
 from playmart.streaming import pages_stream
 from playmart.streaming.pages_stream import PageStream
@@ -369,3 +369,15 @@ def stream_new_games(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def stream_page_quality(spark: SparkSession, source_dir: str) -> DataFrame:
     return pages_stream.stream_page_quality(spark, _page_stream(spark, source_dir, "stream_page_quality"))
+
+
+# ---- learned models ------------------------------------------------------------------------
+
+def predict_game_rating(spark: SparkSession, source_dir: str) -> DataFrame:
+    c = Catalogue(spark, source_dir)
+    return learning.predict_game_rating(c.stg_games, c.genres, c.platforms, c.tags)
+
+
+def predict_genre_from_tags(spark: SparkSession, source_dir: str) -> DataFrame:
+    c = Catalogue(spark, source_dir)
+    return learning.predict_genre_from_tags(c.stg_games, c.genres, c.platforms, c.tags)
