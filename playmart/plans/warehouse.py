@@ -5,12 +5,17 @@ the fact and four bridges; then the report and three analyses from the stored
 marts.  Each layer reads the tables the previous layer wrote, so a failed
 build resumes from stored layers and no plan spans the whole warehouse.
 Full models are rebuilt each run; the two incremental staging models are
-updated by key when they already exist.
+updated by key when they already exist.  Models of one layer are independent,
+so their jobs are submitted together from a small thread pool and share the
+cluster, as a model runner with several threads would.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, types as T
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from playmart.operators.links import GENRE, PLATFORM, STORE, TAG
 from playmart.plans import analyses, marts, staging
@@ -45,39 +50,51 @@ def update_stg_tags(raw_tags: DataFrame, wh: Warehouse, full_refresh: bool = Fal
     return wh.rewrite(staging.stg_tags_incremental(existing, raw_tags), "staging", "stg_tags")
 
 
+def write_layer(wh: Warehouse, layer: str, models: dict, threads: int = 8) -> dict[str, DataFrame]:
+    """Writes independent models concurrently; ``models`` maps a name to a DataFrame or a callable."""
+    def run(item):
+        name, model = item
+        df = model() if callable(model) else model
+        return name, df if callable(model) else wh.write(df, layer, name)
+    with ThreadPoolExecutor(max_workers=threads) as pool:
+        return dict(pool.map(run, models.items()))
+
+
 def build_staging(raw: dict[str, DataFrame], wh: Warehouse, full_refresh: bool = False) -> dict[str, DataFrame]:
-    out = {
-        "stg_games": update_stg_games(raw["raw_games"], wh, full_refresh),
-        "stg_tags": update_stg_tags(raw["raw_tags"], wh, full_refresh),
-    }
-    out["stg_genres"] = wh.write(staging.stg_genres(raw["raw_genres"]), "staging", "stg_genres")
-    out["stg_platforms"] = wh.write(staging.stg_platforms(raw["raw_platforms"]), "staging", "stg_platforms")
-    out["stg_stores"] = wh.write(staging.stg_stores(raw["raw_stores"]), "staging", "stg_stores")
-    return out
+    return write_layer(wh, "staging", {
+        "stg_games": lambda: update_stg_games(raw["raw_games"], wh, full_refresh),
+        "stg_tags": lambda: update_stg_tags(raw["raw_tags"], wh, full_refresh),
+        "stg_genres": staging.stg_genres(raw["raw_genres"]),
+        "stg_platforms": staging.stg_platforms(raw["raw_platforms"]),
+        "stg_stores": staging.stg_stores(raw["raw_stores"]),
+    })
 
 
 def build_marts(stg: dict[str, DataFrame], wh: Warehouse) -> dict[str, DataFrame]:
-    m: dict[str, DataFrame] = {}
-    m["dim_games"] = wh.write(marts.dim_games(stg["stg_games"]), "marts", "dim_games")
-    m["dim_genres"] = wh.write(marts.dim_genres(stg["stg_genres"]), "marts", "dim_genres")
-    m["dim_platforms"] = wh.write(marts.dim_platforms(stg["stg_platforms"]), "marts", "dim_platforms")
-    m["dim_stores"] = wh.write(marts.dim_stores(stg["stg_stores"]), "marts", "dim_stores")
-    m["dim_tags"] = wh.write(marts.dim_tags(stg["stg_tags"]), "marts", "dim_tags")
-    m["fact_games"] = wh.write(marts.fact_games(stg["stg_games"]), "marts", "fact_games")
-    for name, kind, dim in (("bridge_games_genres", GENRE, "dim_genres"), ("bridge_games_platforms", PLATFORM, "dim_platforms"),
-                            ("bridge_games_stores", STORE, "dim_stores"), ("bridge_games_tags", TAG, "dim_tags")):
-        m[name] = wh.write(marts.bridge(stg["stg_games"], m[dim], kind), "marts", name)
+    m = write_layer(wh, "marts", {
+        "dim_games": marts.dim_games(stg["stg_games"]),
+        "dim_genres": marts.dim_genres(stg["stg_genres"]),
+        "dim_platforms": marts.dim_platforms(stg["stg_platforms"]),
+        "dim_stores": marts.dim_stores(stg["stg_stores"]),
+        "dim_tags": marts.dim_tags(stg["stg_tags"]),
+    })
+    m.update(write_layer(wh, "marts", {
+        "fact_games": marts.fact_games(stg["stg_games"]),
+        "bridge_games_genres": marts.bridge(stg["stg_games"], m["dim_genres"], GENRE),
+        "bridge_games_platforms": marts.bridge(stg["stg_games"], m["dim_platforms"], PLATFORM),
+        "bridge_games_stores": marts.bridge(stg["stg_games"], m["dim_stores"], STORE),
+        "bridge_games_tags": marts.bridge(stg["stg_games"], m["dim_tags"], TAG),
+    }))
     bridges = {"genre": m["bridge_games_genres"], "platform": m["bridge_games_platforms"],
                "store": m["bridge_games_stores"], "tag": m["bridge_games_tags"]}
     dims = {"genre": m["dim_genres"], "platform": m["dim_platforms"], "store": m["dim_stores"], "tag": m["dim_tags"]}
-    m["report_games"] = wh.write(marts.report_games(m["fact_games"], m["dim_games"], bridges, dims), "marts", "report_games")
     links = {k: analyses.star_links(b, m["fact_games"], m["dim_games"]) for k, b in bridges.items()}
-    m["analysis_games_by_genre"] = wh.write(
-        analyses.analysis_games_by_genre(links["genre"], dims["genre"]), "marts", "analysis_games_by_genre")
-    m["analysis_games_tags_popularity"] = wh.write(
-        analyses.analysis_games_tags_popularity(bridges["tag"], dims["tag"]), "marts", "analysis_games_tags_popularity")
-    m["analysis_top_games_by_platform"] = wh.write(
-        analyses.analysis_top_games_by_platform(links["platform"], dims["platform"]), "marts", "analysis_top_games_by_platform")
+    m.update(write_layer(wh, "marts", {
+        "report_games": marts.report_games(m["fact_games"], m["dim_games"], bridges, dims),
+        "analysis_games_by_genre": analyses.analysis_games_by_genre(links["genre"], dims["genre"]),
+        "analysis_games_tags_popularity": analyses.analysis_games_tags_popularity(bridges["tag"], dims["tag"]),
+        "analysis_top_games_by_platform": analyses.analysis_top_games_by_platform(links["platform"], dims["platform"]),
+    }))
     return m
 
 
@@ -85,6 +102,6 @@ def build_warehouse(spark: SparkSession, raw: dict[str, DataFrame], wh: Warehous
     """Builds every model and returns one row per model with its stored row count."""
     tables = build_staging(raw, wh, full_refresh)
     tables.update(build_marts(tables, wh))
-    counts = [(name, tables[name].count()) for name in MODEL_ORDER]
-    schema = T.StructType([T.StructField("model", T.StringType()), T.StructField("row_count", T.LongType())])
-    return spark.createDataFrame(counts, schema)
+    counts = [tables[name].agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("model"), "row_count")
+              for name in MODEL_ORDER]
+    return reduce(DataFrame.unionByName, counts).select("model", F.col("row_count").cast(T.LongType()))
