@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playmart.catalogue import Catalogue
 from playmart.operators.links import GENRE, PLATFORM, TAG
-from playmart.plans import analyses, ingest, integrity, landing, learning, marts, sketches, staging, tag_graph, warehouse
+from playmart.plans import (analyses, ingest, integrity, landing, learning, marts, similarity, sketches, staging,
+                            tag_graph, warehouse)
 from playmart.sources.tables import Warehouse
 from playmart.streaming import pages_stream
 from playmart.streaming.pages_stream import PageStream
@@ -326,6 +327,11 @@ def tag_pagerank(spark: SparkSession, source_dir: str) -> DataFrame:
     return tag_graph.tag_pagerank(_tag_links(Catalogue(spark, source_dir)))
 
 
+def similar_games_by_tags(spark: SparkSession, source_dir: str) -> DataFrame:
+    c = Catalogue(spark, source_dir)
+    return similarity.similar_games_by_tags(analyses.game_links(c.stg_games, TAG, c.tags, ["game_id"]))
+
+
 def approx_distinct_games_per_tag(spark: SparkSession, source_dir: str) -> DataFrame:
     return sketches.approx_distinct_games_per_tag(_tag_links(Catalogue(spark, source_dir)))
 
