@@ -5,6 +5,9 @@ Features of a game are tokens of its known links (``genre:4``, ``tag:31``,
 one aggregation and vectorised by ``CountVectorizer`` (binary, vocabulary
 bounded by the lookup dimensions); training runs distributed (L-BFGS over
 ``treeAggregate``).  Train/test splits hash the game id, so they are stable.
+The regularisation strength is chosen on a validation split of the training
+games (``TrainValidationSplit``): where the links carry no signal the strongest
+setting wins and the model falls back to the mean rating or the genre priors.
 """
 
 from __future__ import annotations
@@ -15,7 +18,9 @@ from pyspark.ml import Pipeline
 from pyspark.ml.feature import CountVectorizer, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.evaluation import MulticlassClassificationEvaluator, RegressionEvaluator
 from pyspark.ml.regression import LinearRegression
+from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit
 from pyspark.sql import DataFrame, Window, functions as F, types as T
 
 from playmart.functions.keys import surrogate_key
@@ -55,8 +60,17 @@ def _vectorizer(min_df: float) -> list:
             VectorAssembler(inputCols=["link_vec", "year_offset", "undated", "tba_flag"], outputCol="features")]
 
 
+REG_GRID = (0.01, 0.1, 1.0, 10.0, 100.0)
+
+
+def _tuned(pipeline: Pipeline, stage, evaluator, regs: tuple) -> TrainValidationSplit:
+    grid = ParamGridBuilder().addGrid(stage.regParam, list(regs)).build()
+    return TrainValidationSplit(estimator=pipeline, estimatorParamMaps=grid, evaluator=evaluator,
+                                trainRatio=0.8, seed=7)
+
+
 def rating_model(stg_games: DataFrame, genres: DataFrame, platforms: DataFrame, tags: DataFrame,
-                 holdout: bool = False, reg: float = 0.01):
+                 holdout: bool = False, regs: tuple = REG_GRID):
     """Fits rating ~ links + release date on rated games (rating > 0; 0.00 means unrated).
 
     With ``holdout`` the games in the hashed 20% hold-out are left out of
@@ -65,9 +79,9 @@ def rating_model(stg_games: DataFrame, genres: DataFrame, platforms: DataFrame,
     feats = game_features(stg_games, [(GENRE, genres), (TAG, tags), (PLATFORM, platforms)])
     rated = feats.where(F.col("rating") > 0).withColumn("label", F.col("rating").cast(T.DoubleType()))
     train = rated.where(~in_holdout()) if holdout else rated
-    lr = LinearRegression(featuresCol="features", labelCol="label", regParam=reg, elasticNetParam=0.0, maxIter=50)
-    model = Pipeline(stages=[*_vectorizer(2.0), lr]).fit(train)
-    return model, feats
+    lr = LinearRegression(featuresCol="features", labelCol="label", elasticNetParam=0.0, maxIter=50)
+    search = _tuned(Pipeline(stages=[*_vectorizer(2.0), lr]), lr, RegressionEvaluator(metricName="rmse"), regs)
+    return search.fit(train).bestModel, feats
 
 
 def predict_game_rating(stg_games: DataFrame, genres: DataFrame, platforms: DataFrame, tags: DataFrame) -> DataFrame:
@@ -80,7 +94,7 @@ def predict_game_rating(stg_games: DataFrame, genres: DataFrame, platforms: Data
 
 
 def genre_model(stg_games: DataFrame, genres: DataFrame, platforms: DataFrame, tags: DataFrame,
-                holdout: bool = False, reg: float = 0.01):
+                holdout: bool = False, regs: tuple = REG_GRID):
     """Fits P(genre | tags, platforms) on (game, genre) pairs of games with genre links.
 
     Each pair is weighted 1/(number of the game's genres), so every game
@@ -93,10 +107,11 @@ def genre_model(stg_games: DataFrame, genres: DataFrame, platforms: DataFrame, t
     labelled = links.withColumn("weight", 1.0 / F.count(F.lit(1)).over(per_game)).join(feats, "game_key")
     labelled = labelled.withColumn("genre_label", F.col("genre_id").cast("string"))
     train = labelled.where(~in_holdout()) if holdout else labelled
-    stages = [StringIndexer(inputCol="genre_label", outputCol="label"), *_vectorizer(1.0),
-              LogisticRegression(featuresCol="features", labelCol="label", weightCol="weight",
-                                 regParam=reg, maxIter=100, family="multinomial")]
-    return Pipeline(stages=stages).fit(train), feats, links
+    lr = LogisticRegression(featuresCol="features", labelCol="label", weightCol="weight", maxIter=100,
+                            family="multinomial")
+    stages = [StringIndexer(inputCol="genre_label", outputCol="label"), *_vectorizer(1.0), lr]
+    evaluator = MulticlassClassificationEvaluator(metricName="logLoss", weightCol="weight")
+    return _tuned(Pipeline(stages=stages), lr, evaluator, regs).fit(train).bestModel, feats, links
 
 
 def ranked_genres(model, rows: DataFrame, top_k: int) -> DataFrame:
