@@ -61,16 +61,17 @@ def _vectorizer(min_df: float) -> list:
 
 
 REG_GRID = (0.01, 0.1, 1.0, 10.0, 100.0)
+GENRE_REG_GRID = (0.01, 0.1, 1.0, 10.0)
 
 
 def _tuned(pipeline: Pipeline, stage, evaluator, regs: tuple) -> TrainValidationSplit:
     grid = ParamGridBuilder().addGrid(stage.regParam, list(regs)).build()
     return TrainValidationSplit(estimator=pipeline, estimatorParamMaps=grid, evaluator=evaluator,
-                                trainRatio=0.8, seed=7)
+                                trainRatio=0.8, seed=7, parallelism=len(regs))
 
 
 def rating_model(stg_games: DataFrame, genres: DataFrame, platforms: DataFrame, tags: DataFrame,
-                 holdout: bool = False, regs: tuple = REG_GRID):
+                 holdout: bool = False, regs: tuple = GENRE_REG_GRID):
     """Fits rating ~ links + release date on rated games (rating > 0; 0.00 means unrated).
 
     With ``holdout`` the games in the hashed 20% hold-out are left out of
@@ -94,7 +95,7 @@ def predict_game_rating(stg_games: DataFrame, genres: DataFrame, platforms: Data
 
 
 def genre_model(stg_games: DataFrame, genres: DataFrame, platforms: DataFrame, tags: DataFrame,
-                holdout: bool = False, regs: tuple = REG_GRID):
+                holdout: bool = False, regs: tuple = GENRE_REG_GRID):
     """Fits P(genre | tags, platforms) on (game, genre) pairs of games with genre links.
 
     Each pair is weighted 1/(number of the game's genres), so every game
