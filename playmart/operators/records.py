@@ -137,10 +137,28 @@ def flatten_game_record(r: Column) -> list[Column]:
     ]
 
 
+def clean_nulls(df: DataFrame) -> DataFrame:
+    """Top-level float NaN and the exact text ``"NaT"`` become NULL; nested values are untouched.
+
+    Batches exported through pandas carry missing values as NaN or as the text of
+    a missing timestamp; clearing them before the casts keeps ANSI casts from
+    failing on them.  Only columns of those types are rewritten.
+    """
+    cols = []
+    for f in df.schema.fields:
+        c = F.col(f"`{f.name}`")
+        if isinstance(f.dataType, (T.DoubleType, T.FloatType)):
+            c = F.nanvl(c, F.lit(None).cast(f.dataType))
+        elif isinstance(f.dataType, T.StringType):
+            c = F.nullif(c, F.lit("NaT"))
+        cols.append(c.alias(f.name))
+    return df.select(*cols)
+
+
 def record_keys(record: str | Column) -> Column:
     """Top-level keys of a record object (a key with a null value is present)."""
     return F.json_object_keys(col_(record))
 
 
-__all__ = ["is_json_object", "parse_game_records", "field_failures", "landing_columns",
+__all__ = ["is_json_object", "clean_nulls", "parse_game_records", "field_failures", "landing_columns",
            "flatten_game_record", "record_keys", "strict_date", "strict_timestamp", "json_number"]

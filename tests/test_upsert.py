@@ -1,4 +1,4 @@
-"""Keyed upserts and incremental filters against dictionary versions, on small built rows."""
+"""Keyed upserts, incremental filters and null cleaning against dictionary versions, on small built rows."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from playmart.operators.records import clean_nulls
 from playmart.operators.upsert import delete_insert, latest_per_key, newer_than_mark, upsert, upsert_columns
 
 SCHEMA = "id bigint, a string, b int"
@@ -62,3 +63,19 @@ def test_latest_per_key_prefers_latest_and_ranks_null_lowest(spark):
     df = spark.createDataFrame([(1, "a", 1), (1, "b", None), (1, "c", 3), (2, "d", None)], SCHEMA)
     got = rows(latest_per_key(df, ["id"], [F.col("b")]))
     assert got == sorted([(1, "c", 3), (2, "d", None)], key=repr)
+
+
+def test_empty_batch_leaves_the_table_unchanged(spark):
+    t = spark.createDataFrame([(1, "a", 1), (2, None, 2)], SCHEMA)
+    empty = spark.createDataFrame([], SCHEMA)
+    assert rows(upsert(t, empty, ["id"])) == rows(t)
+    assert rows(delete_insert(t, empty, ["id"])) == rows(t)
+    assert rows(upsert_columns(t, empty.select("id", "a"), ["id"])) == rows(t)
+
+
+def test_clean_nulls_clears_nan_and_nat_at_top_level_only(spark):
+    df = spark.createDataFrame(
+        [(1, float("nan"), "NaT", ["NaT"]), (2, 1.5, "NaTs", None), (3, None, None, ["x"])],
+        "id bigint, x double, s string, arr array<string>")
+    got = rows(clean_nulls(df))
+    assert got == sorted([(1, None, None, ["NaT"]), (2, 1.5, "NaTs", None), (3, None, None, ["x"])], key=repr)
