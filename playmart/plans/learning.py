@@ -64,10 +64,17 @@ REG_GRID = (0.01, 0.1, 1.0, 10.0, 100.0)
 GENRE_REG_GRID = (0.01, 0.1, 1.0, 10.0)
 
 
-def _tuned(pipeline: Pipeline, stage, evaluator, regs: tuple) -> TrainValidationSplit:
+def _fit_tuned(pipeline: Pipeline, stage, evaluator, regs: tuple, train: DataFrame):
+    """Best pipeline over ``regs`` on a validation split; the training rows are kept in
+    memory for the fits (every candidate reads them) and released afterwards."""
     grid = ParamGridBuilder().addGrid(stage.regParam, list(regs)).build()
-    return TrainValidationSplit(estimator=pipeline, estimatorParamMaps=grid, evaluator=evaluator,
-                                trainRatio=0.8, seed=7, parallelism=len(regs))
+    search = TrainValidationSplit(estimator=pipeline, estimatorParamMaps=grid, evaluator=evaluator,
+                                  trainRatio=0.8, seed=7, parallelism=len(regs))
+    train = train.persist()
+    try:
+        return search.fit(train).bestModel
+    finally:
+        train.unpersist()
 
 
 def rating_model(stg_games: DataFrame, genres: DataFrame, platforms: DataFrame, tags: DataFrame,
@@ -81,8 +88,9 @@ def rating_model(stg_games: DataFrame, genres: DataFrame, platforms: DataFrame,
     rated = feats.where(F.col("rating") > 0).withColumn("label", F.col("rating").cast(T.DoubleType()))
     train = rated.where(~in_holdout()) if holdout else rated
     lr = LinearRegression(featuresCol="features", labelCol="label", elasticNetParam=0.0, maxIter=50)
-    search = _tuned(Pipeline(stages=[*_vectorizer(2.0), lr]), lr, RegressionEvaluator(metricName="rmse"), regs)
-    return search.fit(train).bestModel, feats
+    model = _fit_tuned(Pipeline(stages=[*_vectorizer(2.0), lr]), lr, RegressionEvaluator(metricName="rmse"), regs,
+                       train)
+    return model, feats
 
 
 def predict_game_rating(stg_games: DataFrame, genres: DataFrame, platforms: DataFrame, tags: DataFrame) -> DataFrame:
@@ -112,7 +120,7 @@ def genre_model(stg_games: DataFrame, genres: DataFrame, platforms: DataFrame, t
                             family="multinomial")
     stages = [StringIndexer(inputCol="genre_label", outputCol="label"), *_vectorizer(1.0), lr]
     evaluator = MulticlassClassificationEvaluator(metricName="logLoss", weightCol="weight")
-    return _tuned(Pipeline(stages=stages), lr, evaluator, regs).fit(train).bestModel, feats, links
+    return _fit_tuned(Pipeline(stages=stages), lr, evaluator, regs, train), feats, links
 
 
 def ranked_genres(model, rows: DataFrame, top_k: int) -> DataFrame:
