@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -71,10 +72,14 @@ class _Block:
         self.ids = self.table["doc_id"].combine_chunks().fill_null(np.iinfo(np.int64).max).to_numpy(zero_copy_only=False)
         self.depth, self.digit, self.bits = depth, digit, bits
 
+    @cached_property
+    def pieces(self) -> list[tuple[int, np.ndarray, _Runs]]:
+        return list(_runs(self.texts, self.depth, self.digit))
+
     def stretches(self) -> tuple[_Runs, np.ndarray, np.ndarray, np.ndarray]:
         """(runs, distinct stretches by first place, which one each run has, is it from an earlier document here)."""
         found = [_Runs(r.first + at, r.last + at, r.lead, r.stretch, r.doc)
-                 for at, _, r in _runs(self.texts, self.depth, self.digit)]
+                 for at, _, r in self.pieces]
         none = np.zeros(0, np.int64)
         runs = _Runs(*(np.concatenate([getattr(r, k) for r in found]) if found else none.astype(kind) for k, kind in
                        (("first", int), ("last", int), ("lead", np.uint64), ("stretch", np.uint64), ("doc", int))))
@@ -99,7 +104,7 @@ class _Block:
     def suffixes(self, runs: _Runs, open_: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """(start, distinct hash, which one each has, document id) of the suffixes in open runs."""
         starts, keys, docs, seen = [], [], [], 0
-        for at, full, piece in _runs(self.texts, self.depth, self.digit):
+        for at, full, piece in self.pieces:
             mine = open_[seen:seen + len(piece.first)]
             seen += len(piece.first)
             length = (piece.last - piece.first + 1)[mine]

@@ -73,6 +73,13 @@ class Texts:
             first = last
 
 
+def slices(batches: Iterator[pa.RecordBatch], size: int, column: int = 1) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``size`` bytes of text in ``column``; a longer text is alone."""
+    for batch in batches:
+        for first, piece in Texts.of(batch.column(column)).pieces(size):
+            yield batch.slice(first, len(piece))
+
+
 @dataclass
 class Words:
     """Words of several texts: byte spans, 64-bit hashes, and the first word of each text."""
