@@ -191,6 +191,8 @@ def judge_quality(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", te
     known = known.orderBy(F.xxhash64(doc_id), doc_id).limit(max_labelled)
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     labelled = with_statistics(docs.select(doc_id, text).join(F.broadcast(known), doc_id), text)
+    # Stored first, as a filter on statistics would else be computed for all documents before the join.
+    labelled = labelled.select(doc_id, *STATISTICS, "is_bad").checkpoint()
     rules = learn_rules(labelled.where(~failed), "is_bad", doc_id)
     return with_statistics(docs, text).withColumn("base_failed", failed).withColumn("kept", ~F.col("base_failed") & ~rejected(rules))
 
