@@ -31,9 +31,16 @@ def is_json_object(text: str | Column) -> Column:
 
 
 def json_array(text: str | Column, element: T.DataType) -> Column:
-    """Parses a JSON array; SQL NULL, JSON null, non-arrays and malformed text give NULL."""
+    """Parses a JSON array; SQL NULL, JSON null, non-arrays and malformed text give NULL.
+
+    An element of another kind than ``element`` becomes NULL and leaves the others as they are.
+    """
     c = col_(text)
-    return F.when(F.ltrim(c).startswith("["), F.from_json(c, T.ArrayType(element)))
+    parsed = F.from_json(c, T.ArrayType(element))
+    if isinstance(element, T.StructType):
+        one_by_one = F.transform(F.from_json(c, T.ArrayType(T.StringType())), lambda e: F.from_json(e, element))
+        parsed = F.coalesce(parsed, one_by_one)
+    return F.when(c.rlike(r"^[ \t\r\n]*\["), parsed)
 
 
 def id_path_schema(path: list[str]) -> T.DataType:

@@ -13,7 +13,7 @@ from playmart.catalogue import Catalogue
 from playmart.operators.links import GENRE, PLATFORM, TAG
 from playmart.plans import (analyses, ingest, integrity, landing, learning, marts, similarity, sketches, staging,
                             tag_graph, warehouse)
-from playmart.sources.tables import Warehouse
+from playmart.sources.tables import Warehouse, table_path
 from playmart.streaming import pages_stream
 from playmart.streaming.pages_stream import PageStream
 
@@ -214,8 +214,9 @@ def page_fetch_quality(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def quarantine_bad_records(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Writes the failing fields to the quarantine table and returns it."""
-    _, bad = landing.quarantine_bad_records(_pages(spark, source_dir))
+    """Stores the records that load and, in the quarantine table, the fields that can't; returns the latter."""
+    passed, bad = landing.quarantine_bad_records(_pages(spark, source_dir))
+    _store(spark, source_dir, "landing", "valid_game_records", passed.select("fetch_id", "position", "game_id", "record"))
     return _store(spark, source_dir, "landing", "quarantine_game_records", bad)
 
 
@@ -356,7 +357,7 @@ def build_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
 # ---- continuous jobs ----------------------------------------------------------------------
 
 def _page_stream(spark: SparkSession, source_dir: str, job: str) -> PageStream:
-    return PageStream(source_dir, "game_pages*.parquet", Warehouse.for_source(spark, source_dir), job)
+    return PageStream(table_path(source_dir, "game_pages"), Warehouse.for_source(spark, source_dir), job)
 
 
 def stream_upsert_games(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from playmart.functions.json import col_, is_json_object
 from playmart.schemas import struct
 
 DATE_RE = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})$"
-TIMESTAMP_RE = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})T([0-9]{2}):([0-9]{2}):([0-9]{2})$"
+TIMESTAMP_RE = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})T([0-9]{2}):([0-9]{2}):([0-5][0-9])$"
 
 
 def strict_date(text: str | Column) -> Column:

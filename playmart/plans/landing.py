@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window, functions as F, types as T
 
-from playmart.operators.records import (flatten_game_record, parse_game_records, strict_date,
+from playmart.operators.records import (DECIMAL_FIELDS, flatten_game_record, parse_game_records, strict_date,
                                         strict_timestamp, json_number, field_failures, record_keys)
 from playmart.schemas import EXPECTED_GAME_FIELDS
 from playmart.sources.pages import (distinct_landings, parse_envelopes, run_summary, scan_runs,
@@ -110,9 +110,9 @@ def page_fetch_quality(game_pages: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("fetches"),
         F.count(F.when(~ok200, 1)).alias("error_pages"),
         F.count(F.when(ok200 & ~F.col("is_object"), 1)).alias("malformed_pages"),
-        F.count(F.when(ok200 & F.col("is_object") & F.col("results").isNull(), 1)).alias("no_results_pages"),
-        F.count(F.when(ok200 & F.col("is_object") & (F.size("results") == 0), 1)).alias("empty_pages"),
-        F.coalesce(F.sum(F.when(ok200 & F.col("is_object"), F.col("n_results"))), F.lit(0)).alias("records"))
+        F.count(F.when(F.col("is_object") & F.col("results").isNull(), 1)).alias("no_results_pages"),
+        F.count(F.when(F.col("is_object") & (F.size("results") == 0), 1)).alias("empty_pages"),
+        F.coalesce(F.sum(F.when(F.col("is_object"), F.col("n_results"))), F.lit(0)).alias("records"))
     return landed.join(per_day, "day").select(
         "day", "landed_rows", "fetches", (F.col("landed_rows") - F.col("fetches")).alias("repeated_landings"),
         "error_pages", "malformed_pages", "no_results_pages", "empty_pages", F.col("records").cast(T.LongType()))
@@ -126,8 +126,11 @@ def quarantine_bad_records(game_pages: DataFrame) -> tuple[DataFrame, DataFrame]
     field's JSON text.  ``id`` fails when absent, null or not an integer.
     """
     recs = page_records(game_pages)
+    # A number sent as a string reads like a number, so the JSON kind decides.
+    quoted = lambda name: F.to_json(F.try_variant_get(F.try_parse_json("record"), f"$.{name}", "variant")).startswith('"')
     fails = F.concat(F.when(F.col("game_id").isNull(), F.array(F.lit("id"))).otherwise(F.array().cast("array<string>")),
-                     field_failures(F.col("r")))
+                     field_failures(F.col("r")), F.filter(F.array(*[F.when(quoted(n), F.lit(n)) for n in DECIMAL_FIELDS]), lambda n: n.isNotNull()))
+    fails = F.array_distinct(fails)
     flagged = recs.withColumn("fails", fails)
     passed = flagged.where(F.size("fails") == 0).drop("fails")
     bad = flagged.select("fetch_id", "position", "game_id", "record", F.explode("fails").alias("field"))

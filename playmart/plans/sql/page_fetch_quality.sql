@@ -16,8 +16,8 @@ WITH landed AS (
 SELECT p.day, any_value(l.landed_rows) AS landed_rows, count(*) AS fetches, any_value(l.landed_rows) - count(*) AS repeated_landings,
        count(*) FILTER (WHERE status <> 200) AS error_pages,
        count(*) FILTER (WHERE status = 200 AND NOT is_object) AS malformed_pages,
-       count(*) FILTER (WHERE status = 200 AND is_object AND NOT has_results) AS no_results_pages,
-       count(*) FILTER (WHERE status = 200 AND has_results AND n_results = 0) AS empty_pages,
-       CAST(coalesce(sum(n_results) FILTER (WHERE status = 200), 0) AS BIGINT) AS records
+       count(*) FILTER (WHERE is_object AND NOT has_results) AS no_results_pages,
+       count(*) FILTER (WHERE has_results AND n_results = 0) AS empty_pages,
+       CAST(coalesce(sum(n_results), 0) AS BIGINT) AS records
 FROM pages p JOIN landed_rows l USING (day)
 GROUP BY p.day

@@ -39,7 +39,7 @@ def update_stg_games(raw_games: DataFrame, wh: Warehouse, full_refresh: bool = F
     existing = None if full_refresh else wh.read("staging", "stg_games")
     if existing is None:
         return wh.write(staging.stg_games(raw_games), "staging", "stg_games")
-    return wh.rewrite(staging.stg_games_incremental(existing, raw_games), "staging", "stg_games")
+    return wh.write(staging.stg_games_incremental(existing, raw_games), "staging", "stg_games")
 
 
 def update_stg_tags(raw_tags: DataFrame, wh: Warehouse, full_refresh: bool = False) -> DataFrame:
@@ -47,7 +47,7 @@ def update_stg_tags(raw_tags: DataFrame, wh: Warehouse, full_refresh: bool = Fal
     existing = None if full_refresh else wh.read("staging", "stg_tags")
     if existing is None:
         return wh.write(staging.stg_tags(raw_tags), "staging", "stg_tags")
-    return wh.rewrite(staging.stg_tags_incremental(existing, raw_tags), "staging", "stg_tags")
+    return wh.write(staging.stg_tags_incremental(existing, raw_tags), "staging", "stg_tags")
 
 
 def write_layer(wh: Warehouse, layer: str, models: dict, threads: int = 8) -> dict[str, DataFrame]:

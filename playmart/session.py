@@ -33,7 +33,7 @@ def warehouse_root(spark: SparkSession, source_dir: str) -> str:
     never overwrite each other's models.
     """
     base = spark.conf.get(WAREHOUSE_CONF, None) or f"{checkpoint_dir(spark)}/playmart-warehouse"
-    tag = hashlib.md5(os.path.abspath(source_dir).encode()).hexdigest()[:10]
+    tag = hashlib.md5((source_dir if "://" in source_dir else os.path.abspath(source_dir)).encode()).hexdigest()[:10]
     name = os.path.basename(os.path.normpath(source_dir)) or "catalogue"
     return f"{base.rstrip('/')}/{name}-{tag}"
 

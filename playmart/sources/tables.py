@@ -1,18 +1,21 @@
 """Reading raw tables and writing warehouse tables as Parquet.
 
-Tables are plain Parquet folders.  A model is rebuilt by overwriting its folder;
-a table that is read and rewritten in one job is first cut from its source with
-``checkpoint()`` into the shared checkpoint folder, so the overwrite never
-deletes files the plan still reads.
+Every write of a table goes to a new version folder below the table's own, and readers take
+the newest version that was finished.  An interrupted write thus leaves the last version in
+force, and a table can be rebuilt from itself.  One writer per table is assumed.
 """
 
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, types as T
 
 from playmart import schemas
-from playmart.session import checkpoint_dir, warehouse_root
+from playmart.session import warehouse_root
+
+
+#: A version folder's name is this and its number.
+VERSION = "version="
 
 
 def table_path(source_dir: str, name: str) -> str:
@@ -30,6 +33,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._written: dict[tuple[str, str], list[str]] = {}
 
     @classmethod
     def for_source(cls, spark: SparkSession, source_dir: str) -> "Warehouse":
@@ -38,26 +42,49 @@ class Warehouse:
     def path(self, layer: str, name: str) -> str:
         return f"{self.root}/{layer}/{name}"
 
+    def _versions(self, layer: str, name: str) -> list[tuple[int, bool]]:
+        """(number, is it finished) of every version of a table, in order."""
+        jvm, table = self.spark._jvm, self.path(layer, name)
+        folder = jvm.org.apache.hadoop.fs.Path(table)
+        files = folder.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        if not files.exists(folder):
+            return []
+        names = [s.getPath().getName() for s in files.listStatus(folder)]
+        numbers = sorted(int(n[len(VERSION):]) for n in names if n.startswith(VERSION))
+        return [(n, files.exists(jvm.org.apache.hadoop.fs.Path(f"{table}/{VERSION}{n}/_SUCCESS"))) for n in numbers]
+
     def read(self, layer: str, name: str) -> DataFrame | None:
-        """The table, or None when it has not been created yet."""
-        try:
-            return self.spark.read.parquet(self.path(layer, name))
-        except AnalysisException:
-            return None
+        """The newest finished version, or None when the table has not been created yet."""
+        finished = [n for n, done in self._versions(layer, name) if done]
+        return self.spark.read.parquet(f"{self.path(layer, name)}/{VERSION}{finished[-1]}") if finished else None
 
     def write(self, df: DataFrame, layer: str, name: str, partition_by: list[str] | None = None) -> DataFrame:
-        """Replaces the table with ``df`` (a full rebuild) and returns the stored table."""
-        writer = df.write.mode("overwrite")
+        """Replaces the table with ``df``, which may be computed from it, and returns the stored table.
+
+        Versions that this object wrote before the last one are removed.
+        """
+        number = max((n for n, _ in self._versions(layer, name)), default=0) + 1
+        path = f"{self.path(layer, name)}/{VERSION}{number}"
+        writer = df.write
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.parquet(self.path(layer, name))
-        return self.spark.read.schema(df.schema).parquet(self.path(layer, name))
-
-    def rewrite(self, df: DataFrame, layer: str, name: str) -> DataFrame:
-        """Replaces a table with a result computed from that same table.
+        writer.parquet(path)
+        own = self._written.setdefault((layer, name), [])
+        own.append(path)
+        while len(own) > 2:
+            old = self.spark._jvm.org.apache.hadoop.fs.Path(own.pop(0))
+            old.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(old, True)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def log(self, name: str, schema: T.StructType) -> DataFrame | None:
+        """An append-only log, or None before its first write."""
+        try:
+            return self.spark.read.schema(schema).parquet(self.path("logs", name))
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return None
 
-        The result is checkpointed into the shared checkpoint folder first, so the
-        plan no longer reads the files the overwrite removes.
-        """
-        checkpoint_dir(self.spark)
-        return self.write(df.checkpoint(eager=True), layer, name)
+    def append(self, df: DataFrame, name: str) -> None:
+        """Adds rows to a log; a repeated append after a stop must leave out rows that are already there."""
+        df.write.mode("append").parquet(self.path("logs", name))

@@ -32,11 +32,9 @@ RUN_STAMP = ["_run_first_fetched_at", "_run_id"]
 class PageStream:
     """Where landed pages arrive and where a job keeps its tables and checkpoint.
 
-    ``folder`` holds landed page files; ``file_glob`` selects which of them
-    belong to the log (e.g. ``game_pages*.parquet``).
+    ``path`` is the landing log: one Parquet file, or a folder to which files are added.
     """
-    folder: str
-    file_glob: str
+    path: str
     warehouse: Warehouse
     job: str
     max_files_per_trigger: int | None = None
@@ -46,10 +44,11 @@ class PageStream:
         return self.warehouse.path("streams", f"{self.job}/_checkpoint")
 
     def read(self, spark: SparkSession) -> DataFrame:
-        reader = spark.readStream.schema(schemas.GAME_PAGES).option("pathGlobFilter", self.file_glob)
+        reader = spark.readStream.schema(schemas.GAME_PAGES)
         if self.max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", self.max_files_per_trigger)
-        return reader.parquet(self.folder)
+        # A plain path must be a folder for a file stream; a pattern may match a single file too.
+        return reader.parquet(f"{self.path[:-1]}[{self.path[-1]}]")
 
     def run(self, stream: DataFrame, handler, output_mode: str = "append") -> None:
         """Processes everything available now, batch by batch, then stops."""
@@ -65,10 +64,10 @@ def _append_new_landings(wh: Warehouse, log_name: str, batch: DataFrame) -> Data
     (copies, or a replayed batch) are skipped, so the log stays de-duplicated.
     """
     fresh = distinct_landings(batch)
-    log = wh.read("streams", log_name)
+    log = wh.log(log_name, schemas.GAME_PAGES)
     if log is not None:
         fresh = fresh.join(log.select("fetch_id"), "fetch_id", "left_anti")
-    fresh.write.mode("append").parquet(wh.path("streams", log_name))
+    wh.append(fresh.select(*schemas.GAME_PAGES.fieldNames()), log_name)
     return distinct_landings(batch)
 
 
@@ -88,7 +87,7 @@ def _apply_complete_runs(wh: Warehouse, run_ids: DataFrame, table: str) -> None:
     twice, or runs out of order, therefore yields the same table as applying
     every run once in order.
     """
-    log = wh.read("streams", "game_pages_log")
+    log = wh.log("game_pages_log", schemas.GAME_PAGES)
     pages = log.join(run_ids, "run_id", "left_semi")
     batch = ingest.game_batch_with_runs(pages)
     target = wh.read("landing", table)
@@ -98,7 +97,7 @@ def _apply_complete_runs(wh: Warehouse, run_ids: DataFrame, table: str) -> None:
     take_new = F.col("b._run_id").isNotNull() & (F.col("t._run_id").isNull() | (stamp_new > stamp_old))
     cols = [F.col("game_id")] + [F.when(take_new, F.col(f"b.{c}")).otherwise(F.col(f"t.{c}")).alias(c)
                                  for c in [*schemas.RAW_GAMES.fieldNames()[1:], *RUN_STAMP]]
-    wh.rewrite(j.select(*cols), "landing", table)
+    wh.write(j.select(*cols), "landing", table)
 
 
 def stream_upsert_games(spark: SparkSession, source: PageStream, seed: DataFrame, table: str = "games_stream") -> DataFrame:
@@ -153,7 +152,7 @@ def stream_latest_versions(spark: SparkSession, source: PageStream, table: str =
             wh.write(rows, "streams", table)
         else:
             merged = current.join(rows.select("game_id"), "game_id", "left_anti").unionByName(rows)
-            wh.rewrite(merged, "streams", table)
+            wh.write(merged, "streams", table)
 
     source.run(best, handle, output_mode="update")
     return wh.read("streams", table)
@@ -180,7 +179,7 @@ def stream_new_games(spark: SparkSession, source: PageStream, known_games: DataF
             wh.write(batch, "streams", table)
         else:
             merged = current.join(batch.select("game_id"), "game_id", "left_anti").unionByName(batch)
-            wh.rewrite(merged, "streams", table)
+            wh.write(merged, "streams", table)
 
     source.run(firsts, handle, output_mode="update")
     sightings = wh.read("streams", table)
@@ -210,7 +209,7 @@ def stream_page_quality(spark: SparkSession, source: PageStream, table: str = "p
     def handle(batch: DataFrame, batch_id: int) -> None:
         landed = _append_new_landings(wh, "quality_pages_log", batch)
         hours = landed.select(F.date_trunc("hour", "fetched_at").cast(T.TimestampNTZType()).alias("window_start")).distinct()
-        log = parse_envelopes(wh.read("streams", "quality_pages_log"))
+        log = parse_envelopes(wh.log("quality_pages_log", schemas.GAME_PAGES))
         log = log.withColumn("window_start", F.date_trunc("hour", "fetched_at").cast(T.TimestampNTZType()))
         fresh = hourly_quality(log.join(hours, "window_start", "left_semi"))
         current = wh.read("streams", table)
@@ -218,7 +217,7 @@ def stream_page_quality(spark: SparkSession, source: PageStream, table: str = "p
             wh.write(fresh, "streams", table)
         else:
             merged = current.join(fresh.select("window_start"), "window_start", "left_anti").unionByName(fresh)
-            wh.rewrite(merged, "streams", table)
+            wh.write(merged, "streams", table)
 
     source.run(source.read(spark), handle)
     return wh.read("streams", table)
