@@ -174,6 +174,16 @@ def metacritic_rating_correlation(spark: SparkSession, source_dir: str) -> DataF
     return analyses.metacritic_rating_correlation(c.stg_games, c.genres)
 
 
+def genre_tag_lift(spark: SparkSession, source_dir: str) -> DataFrame:
+    c = Catalogue(spark, source_dir)
+    return analyses.genre_tag_lift(c.stg_games, c.genres, c.tags)
+
+
+def platform_release_timeline(spark: SparkSession, source_dir: str) -> DataFrame:
+    c = Catalogue(spark, source_dir)
+    return analyses.platform_release_timeline(c.stg_games, c.platforms)
+
+
 # ---- landed pages -------------------------------------------------------------------
 
 def _pages(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -238,6 +248,14 @@ def new_games_per_day(spark: SparkSession, source_dir: str) -> DataFrame:
     return landing.new_games_per_day(c.table("game_pages"), c.raw_games)
 
 
+def release_date_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    return landing.release_date_changes(_pages(spark, source_dir))
+
+
+def days_to_backfill(spark: SparkSession, source_dir: str) -> DataFrame:
+    return ingest.days_to_backfill(_pages(spark, source_dir))
+
+
 # ---- landing tables ---------------------------------------------------------------------
 
 def _land(spark: SparkSession, source_dir: str, name: str, df: DataFrame) -> DataFrame:

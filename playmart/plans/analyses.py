@@ -172,3 +172,29 @@ def metacritic_rating_correlation(stg_games: DataFrame, genres: DataFrame) -> Da
         F.var_pop(x).alias("_vx"), F.var_pop(y).alias("_vy"))
     ok = (F.col("pairs") >= 2) & (F.col("_vx") > 0) & (F.col("_vy") > 0)
     return agg.select("genre_id", "pairs", F.when(ok, F.col("_r")).cast(T.DoubleType()).alias("correlation"))
+
+
+def genre_tag_lift(stg_games: DataFrame, genres: DataFrame, tags: DataFrame) -> DataFrame:
+    """How much more often games of a genre carry a tag than the whole catalogue does.
+
+    support is the share of all games with both; lift compares it with what independent genres and
+    tags would give.  Every pair that shares a game is kept, and each game counts once.
+    """
+    games = stg_games.count()
+    per = lambda kind, dim, name: game_links(stg_games, kind, dim, ["game_id"]).distinct().groupBy(kind.id_col).agg(
+        F.count("*").alias(name))
+    pairs = pair_links(stg_games, GENRE, genres, TAG, tags, ["game_id"]).distinct()
+    both = pairs.groupBy("genre_id", "tag_id").agg(F.count("*").alias("game_count"))
+    seen, expected = (a.cast("decimal(19,0)") * b for a, b in (
+        (F.col("game_count"), F.lit(games).cast("decimal(19,0)")), (F.col("_genre"), F.col("_tag").cast("decimal(19,0)"))))
+    return (both.join(per(GENRE, genres, "_genre"), "genre_id").join(per(TAG, tags, "_tag"), "tag_id")
+            .join(genres, "genre_id").join(tags, "tag_id")
+            .select("genre_id", "genre_name", "tag_id", "tag_name", "game_count", (F.col("game_count") / F.lit(games)).alias("support"),
+                    (seen.cast(T.DoubleType()) / expected.cast(T.DoubleType())).alias("lift"), (seen > expected).alias("over_represented")))
+
+
+def platform_release_timeline(stg_games: DataFrame, platforms: DataFrame) -> DataFrame:
+    """Distinct games released per platform and calendar month; undated games are left out."""
+    dated = game_links(stg_games, PLATFORM, platforms, ["game_id", "released"]).where(F.col("released").isNotNull()).distinct()
+    months = dated.groupBy("platform_id", F.trunc("released", "month").alias("month")).agg(F.count("*").alias("game_count"))
+    return months.join(platforms, "platform_id").select("platform_id", "platform_name", "month", "game_count")

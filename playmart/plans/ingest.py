@@ -101,6 +101,23 @@ def backfill_days(game_pages: DataFrame, target: DataFrame, start: str, end: str
     return ingest_games(pages_for_days(game_pages, start, end), target)
 
 
+def days_to_backfill(game_pages: DataFrame, first_day: str = "2024-01-01") -> DataFrame:
+    """Release days up to the latest one landed that no run has loaded, with the date filter of their request.
+
+    A run loads its day if its scan ends normally and no record of it fails to cast.
+    """
+    scanned = scan_runs(parse_envelopes(distinct_landings(game_pages)))
+    records = parse_game_records(read_run_records(game_pages, 20, True))
+    failed = records.where(F.size(field_failures(F.col("r"), GAME_FAILING_FIELDS)) > 0).select("run_id")
+    loaded = scanned.where(F.col("outcome").isin(*READ_OUTCOMES)).select("day", "run_id").distinct().join(failed, "run_id", "left_anti")
+    runs = game_pages.groupBy("day").agg(F.count_distinct("run_id").alias("failed_runs"))
+    days = game_pages.agg(F.max("day").alias("last")).where(F.col("last") >= F.to_date(F.lit(first_day))).select(
+        F.explode(F.sequence(F.to_date(F.lit(first_day)), "last")).alias("day"))
+    text = F.date_format("day", "yyyy-MM-dd")
+    return days.join(loaded.select("day"), "day", "left_anti").join(runs, "day", "left").select(
+        "day", F.concat(text, F.lit(","), text).alias("dates"), F.coalesce("failed_runs", F.lit(0)).cast("long").alias("failed_runs"))
+
+
 # ---- lookups --------------------------------------------------------------------------
 
 LOOKUP_COLUMNS = {

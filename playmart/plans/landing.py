@@ -192,3 +192,19 @@ def new_games_per_day(game_pages: DataFrame, raw_games: DataFrame) -> DataFrame:
     """Games first seen in the landed pages per calendar day, among those the table lacks."""
     firsts = first_sightings(game_pages, raw_games)
     return firsts.groupBy(F.to_date("first_seen").alias("first_seen_date")).agg(F.count(F.lit(1)).alias("new_games"))
+
+
+def release_date_changes(game_pages: DataFrame) -> DataFrame:
+    """Every change of a game's release date from one landed version to the next, in days.
+
+    Versions are those of :func:`game_version_history`.  A date that is set or withdrawn is a change
+    of unknown length.
+    """
+    recs = page_records(game_pages).where(F.col("game_id").isNotNull() & F.col("updated").isNotNull())
+    order = F.struct("fetched_at", "fetch_id", "position")
+    kept = recs.groupBy("game_id", "updated").agg(strict_date(F.max_by(F.col("r.released"), order)).alias("new_released"))
+    versions = Window.partitionBy("game_id").orderBy("updated")
+    moved = kept.withColumns({"old_released": F.lag("new_released").over(versions), "_number": F.row_number().over(versions)})
+    return moved.where((F.col("_number") > 1) & ~F.col("old_released").eqNullSafe(F.col("new_released"))).select(
+        "game_id", F.col("updated").alias("changed_at"), "old_released", "new_released",
+        F.datediff("new_released", "old_released").alias("shift_days"))
