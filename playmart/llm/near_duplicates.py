@@ -5,8 +5,10 @@ shingles) with the smallest hashes and keeps them in text order, so moved text c
 edited text.  Texts that share a sketch are candidates.  An alignment of their shingles within the
 band that the threshold allows then decides.
 
-Exact copies are united before anything else.  Members of a bucket are linked to its first and last
-member instead of to each other, and a link is only aligned while its ends are in different groups.
+Exact copies are united before anything else.  Members of a bucket are linked to its first member and
+to two chosen by a hash of bucket and member instead of to each other.  The chosen ones differ from
+bucket to bucket, so two similar texts, which share many buckets, meet through some of them even if
+most members are unlike both.  A link is only aligned while its ends are in different groups.
 """
 
 from __future__ import annotations
@@ -153,11 +155,10 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     copies = sketched.groupBy("digest").agg(F.min("doc_id").alias("first"))
     own = sketched.join(copies, "digest").where("doc_id = first").dropDuplicates(["doc_id"])
     members = own.select("doc_id", F.explode("keys").alias("key"))
-    ends = members.groupBy("key").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
-    linked = members.join(ends, "key")
-    candidates = linked.select(F.explode(F.array(F.struct(F.col("low").alias("a"), F.col("doc_id").alias("b")),
-                                                 F.struct(F.col("doc_id").alias("a"), F.col("high").alias("b")))).alias("p")
-                               ).select("p.a", "p.b").where("a < b").distinct().checkpoint()
+    drawn = F.struct(F.xxhash64("key", "doc_id"), "doc_id")
+    hubs = members.groupBy("key").agg(F.count("*").alias("n"), F.array(F.min("doc_id"), F.min(drawn)["doc_id"], F.max(drawn)["doc_id"]).alias("hubs"))
+    linked = members.join(hubs.where("n > 1"), "key").select("doc_id", F.explode("hubs").alias("hub"))
+    candidates = linked.select(F.least("doc_id", "hub").alias("a"), F.greatest("doc_id", "hub").alias("b")).where("a < b").distinct().checkpoint()
 
     def aligned(pairs: DataFrame) -> DataFrame:
         left = pairs.join(rows.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")

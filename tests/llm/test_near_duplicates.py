@@ -79,3 +79,18 @@ def test_missing_ids_and_empty_table(spark):
     docs = spark.createDataFrame([(None, "a b c"), (4, "a b c"), (4, "a b c"), (9, "d")], "doc_id long, text string")
     assert sorted((str(r.doc_id), str(r.class_id)) for r in near_duplicates(docs).collect()) == [("4", "4"), ("4", "4"), ("9", "9"), ("None", "None")]
     assert near_duplicates(docs.where("false")).count() == 0
+
+
+def test_family_around_the_threshold(spark):
+    """Most members of a made-up family are just too unlike each other, so its buckets are mixed."""
+    rng = random.Random(3)
+    base = [f"w{rng.randint(0, 9000)}" for _ in range(400)]
+    texts = []
+    for _ in range(150):
+        edited = set(rng.sample(range(len(base)), rng.randint(3, 9)))
+        texts.append(" ".join(f"x{rng.randint(0, 9000)}" if i in edited else w for i, w in enumerate(base)))
+    own = shingles(Texts.of(pa.array(texts)), 5)
+    pairs = [(i, j) for i in range(len(own)) for j in range(i) if similarity(own[i], own[j], 0.8) >= 0.8]
+    want = smallest_connected(list(range(len(own))), pairs)
+    got = {r.doc_id: r.class_id for r in near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    assert got == want and 10 < len(set(want.values())) < 140
