@@ -8,7 +8,8 @@ band that the threshold allows then decides.
 Exact copies are united before anything else.  Members of a bucket are linked to its first member and
 to two chosen by a hash of bucket and member instead of to each other.  The chosen ones differ from
 bucket to bucket, so two similar texts, which share many buckets, meet through some of them even if
-most members are unlike both.  A link is only aligned while its ends are in different groups.
+most members are unlike both.  A link is only aligned while its ends are in different groups, and
+members are chosen anew until two draws in a row find no further link.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.llm.text_arrays import ALPHANUMERIC, Texts, mix, slices, windows, words_of
@@ -155,10 +156,15 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     copies = sketched.groupBy("digest").agg(F.min("doc_id").alias("first"))
     own = sketched.join(copies, "digest").where("doc_id = first").dropDuplicates(["doc_id"])
     members = own.select("doc_id", F.explode("keys").alias("key"))
-    drawn = F.struct(F.xxhash64("key", "doc_id"), "doc_id")
-    hubs = members.groupBy("key").agg(F.count("*").alias("n"), F.array(F.min("doc_id"), F.min(drawn)["doc_id"], F.max(drawn)["doc_id"]).alias("hubs"))
-    linked = members.join(hubs.where("n > 1"), "key").select("doc_id", F.explode("hubs").alias("hub"))
-    candidates = linked.select(F.least("doc_id", "hub").alias("a"), F.greatest("doc_id", "hub").alias("b")).where("a < b").distinct().checkpoint()
+    shared = members.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
+    members = members.join(shared, "key").checkpoint()
+
+    def candidates(draw: int, *more: Column) -> DataFrame:
+        """Pairs of each member with two drawn members of its bucket, and with ``more``."""
+        drawn = F.struct(F.xxhash64("key", "doc_id", F.lit(draw)), "doc_id")
+        hubs = members.groupBy("key").agg(F.array(F.min(drawn)["doc_id"], F.max(drawn)["doc_id"], *more).alias("hubs"))
+        linked = members.join(hubs, "key").select("doc_id", F.explode("hubs").alias("hub"))
+        return linked.select(F.least("doc_id", "hub").alias("a"), F.greatest("doc_id", "hub").alias("b")).where("a < b").distinct()
 
     def aligned(pairs: DataFrame) -> DataFrame:
         left = pairs.join(rows.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
@@ -166,12 +172,20 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         return both.select("a", "b", "text_a", "text_b").mapInArrow(_align(size, threshold), "a long, b long").checkpoint()
 
     # First one link for each document, then those whose ends are still apart.
-    links = aligned(candidates.groupBy("b").agg(F.min("a").alias("a")).select("a", "b"))
-    roots = groups_of(links)
-    of = lambda end: roots.select(F.col("node").alias(end), F.col("root").alias(f"root_{end}"))
-    apart = candidates.join(of("a"), "a", "left").join(of("b"), "b", "left").where(
-        F.coalesce("root_a", "a") != F.coalesce("root_b", "b")).select("a", "b")
-    roots = groups_of(links.unionByName(aligned(apart)))
+    pairs = candidates(0, F.min("doc_id")).checkpoint()
+    roots = groups_of(aligned(pairs.groupBy("b").agg(F.min("a").alias("a")).select("a", "b")))
+    draw = idle = 0
+    while idle < 2:
+        of = lambda end: roots.select(F.col("node").alias(end), F.col("root").alias(f"root_{end}"))
+        apart = pairs.join(of("a"), "a", "left").join(of("b"), "b", "left").where(
+            F.coalesce("root_a", "a") != F.coalesce("root_b", "b")).select("a", "b")
+        links = aligned(apart)
+        if links.isEmpty():
+            idle += 1
+        else:
+            idle, roots = 0, groups_of(links.unionByName(roots.select(F.col("root").alias("a"), F.col("node").alias("b"))))
+        draw += 1
+        pairs = candidates(draw)
     classes = copies.join(roots, F.col("first") == F.col("node"), "left").select("digest", F.coalesce("root", "first").alias("class_id"))
     return sketched.select("doc_id", "digest").join(classes, "digest").select(
         "doc_id", F.when(F.col("doc_id").isNotNull(), F.col("class_id")).alias("class_id"))
