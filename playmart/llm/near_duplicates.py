@@ -5,21 +5,23 @@ shingles) with the smallest hashes and keeps them in text order, so moved text c
 edited text.  Texts that share a sketch are candidates.  An alignment of their shingles within the
 band that the threshold allows then decides.
 
-Exact copies are united before anything else.  Members of a bucket are linked to its first member and
-to two chosen by a hash of bucket and member instead of to each other.  The chosen ones differ from
-bucket to bucket, so two similar texts, which share many buckets, meet through some of them even if
-most members are unlike both.  A link is only aligned while its ends are in different groups, and
-members are chosen anew until two draws in a row find no further link.
+Exact copies are united before anything else.  Members of a bucket are linked to its first member,
+then to two chosen by a hash of bucket and member, instead of to each other.  The chosen ones differ
+from bucket to bucket, so two similar texts, which share many buckets, meet through some of them even
+if most members are unlike both.  A link is only aligned while its ends are in different groups.  A
+bucket whose members are all in one group is done; in the others, members are chosen anew until two
+draws in a row find no further link.
 """
 
 from __future__ import annotations
 
+import uuid
 from bisect import bisect_left
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.llm.text_arrays import ALPHANUMERIC, Texts, mix, slices, windows, words_of
@@ -149,7 +151,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     A pair at the threshold shares a sketch with a probability of about ``threshold ** picks``, so
     with the defaults one in ten million such pairs has no sketch in common.
     """
-    checkpoint_dir(docs.sparkSession)
+    folder = checkpoint_dir(docs.sparkSession)
     rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.coalesce(F.col(text).cast("string"), F.lit("")).alias("text"))
     sketched = rows.withColumn("digest", F.md5(F.col("text").cast("binary"))).mapInArrow(
         _sketch(size, sketches, picks, sample), "doc_id long, digest string, keys array<long>").checkpoint()
@@ -159,34 +161,44 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     shared = members.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
     members = members.join(shared, "key").checkpoint()
 
-    def candidates(draw: int, *more: Column) -> DataFrame:
-        """Pairs of each member with two drawn members of its bucket, and with ``more``."""
-        drawn = F.struct(F.xxhash64("key", "doc_id", F.lit(draw)), "doc_id")
-        hubs = members.groupBy("key").agg(F.array(F.min(drawn)["doc_id"], F.max(drawn)["doc_id"], *more).alias("hubs"))
-        linked = members.join(hubs, "key").select("doc_id", F.explode("hubs").alias("hub"))
-        return linked.select(F.least("doc_id", "hub").alias("a"), F.greatest("doc_id", "hub").alias("b")).where("a < b").distinct()
-
     def aligned(pairs: DataFrame) -> DataFrame:
+        # Stored pairs have a known size: while they are small, Spark sends them to the texts, not all texts through a shuffle.
+        path = f"{folder}/pairs-{uuid.uuid4().hex}"
+        pairs.write.parquet(path)
+        pairs = docs.sparkSession.read.parquet(path)
         left = pairs.join(rows.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
-        both = left.join(rows.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
-        return both.select("a", "b", "text_a", "text_b").mapInArrow(_align(size, threshold), "a long, b long").checkpoint()
+        right = rows.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")).join(pairs.select("b"), "b", "left_semi")
+        return left.join(right, "b").select("a", "b", "text_a", "text_b").mapInArrow(_align(size, threshold), "a long, b long").checkpoint()
+
+    def apart(roots: DataFrame, draw: int) -> DataFrame:
+        """Pairs of members with two drawn members of their bucket that are in other groups."""
+        placed = members.join(roots, "doc_id")
+        drawn = F.struct(F.xxhash64("key", "doc_id", F.lit(draw)), "doc_id", "root")
+        hubs = placed.groupBy("key").agg(F.array(F.min(drawn), F.max(drawn)).alias("hubs"),
+                                         F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
+        linked = placed.join(hubs.select("key", "hubs"), "key").select("doc_id", "root", F.explode("hubs").alias("hub")).where("root != hub.root")
+        return linked.select(F.least("doc_id", "hub.doc_id").alias("a"), F.greatest("doc_id", "hub.doc_id").alias("b")).distinct()
+
+    def united(roots: DataFrame, links: DataFrame) -> DataFrame:
+        """``roots`` after joining the groups that ``links`` connect."""
+        of = lambda end: roots.select(F.col("doc_id").alias(end), F.col("root").alias(f"root_{end}"))
+        between = links.join(of("a"), "a").join(of("b"), "b").select(F.col("root_a").alias("a"), F.col("root_b").alias("b"))
+        moved = groups_of(between).select(F.col("node").alias("root"), F.col("root").alias("moved"))
+        return roots.join(moved, "root", "left").select("doc_id", F.coalesce("moved", "root").alias("root")).checkpoint()
 
     # First one link for each document, then those whose ends are still apart.
-    pairs = candidates(0, F.min("doc_id")).checkpoint()
-    roots = groups_of(aligned(pairs.groupBy("b").agg(F.min("a").alias("a")).select("a", "b")))
-    draw = idle = 0
+    firsts = members.groupBy("key").agg(F.min("doc_id").alias("a"))
+    links = aligned(members.join(firsts, "key").groupBy(F.col("doc_id").alias("b")).agg(F.min("a").alias("a")).where("a < b"))
+    roots = members.select("doc_id", F.col("doc_id").alias("root")).distinct()
+    roots, draw, idle = united(roots, links), 0, 0
     while idle < 2:
-        of = lambda end: roots.select(F.col("node").alias(end), F.col("root").alias(f"root_{end}"))
-        apart = pairs.join(of("a"), "a", "left").join(of("b"), "b", "left").where(
-            F.coalesce("root_a", "a") != F.coalesce("root_b", "b")).select("a", "b")
-        links = aligned(apart)
+        links = aligned(apart(roots, draw))
         if links.isEmpty():
             idle += 1
         else:
-            idle, roots = 0, groups_of(links.unionByName(roots.select(F.col("root").alias("a"), F.col("node").alias("b"))))
+            idle, roots = 0, united(roots, links)
         draw += 1
-        pairs = candidates(draw)
-    classes = copies.join(roots, F.col("first") == F.col("node"), "left").select("digest", F.coalesce("root", "first").alias("class_id"))
+    classes = copies.join(roots, F.col("first") == F.col("doc_id"), "left").select("digest", F.coalesce("root", "first").alias("class_id"))
     return sketched.select("doc_id", "digest").join(classes, "digest").select(
         "doc_id", F.when(F.col("doc_id").isNotNull(), F.col("class_id")).alias("class_id"))
 
