@@ -7,6 +7,8 @@ warehouse build would; report-style jobs return their result lazily.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from playmart.catalogue import Catalogue
@@ -17,6 +19,8 @@ from playmart.sources.tables import Warehouse, table_path
 from playmart.streaming import pages_stream
 from playmart.streaming.pages_stream import PageStream
 
+log = logging.getLogger(__name__)
+
 
 def _store(spark: SparkSession, source_dir: str, layer: str, name: str, df: DataFrame) -> DataFrame:
     return Warehouse.for_source(spark, source_dir).write(df, layer, name)
@@ -263,15 +267,22 @@ def _land(spark: SparkSession, source_dir: str, name: str, df: DataFrame) -> Dat
 
 
 def ingest_games_daily(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Loads every landed run into the games landing table (seeded from the raw snapshot)."""
+    """Loads every landed run into the games landing table (seeded from the raw snapshot).
+
+    Expected fields that a run's records lack are stored beside it and logged; they don't stop the load.
+    """
     c = Catalogue(spark, source_dir)
+    missing = _land(spark, source_dir, "missing_game_fields", landing.missing_fields_report(c.table("game_pages"))).count()
+    if missing:
+        log.warning("%d expected fields are missing from all records of a run; see the table missing_game_fields", missing)
     return _land(spark, source_dir, "games", ingest.ingest_games(c.table("game_pages"), c.raw_games))
 
 
-def ingest_games_narrow(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The scheduled daily job over every landed day, into its own copy of the landing table."""
+def ingest_games_narrow(spark: SparkSession, source_dir: str, day: str | None = None) -> DataFrame:
+    """The scheduled job for the release day ``day``, or for every landed day, into its own copy of the landing table."""
     c = Catalogue(spark, source_dir)
-    return _land(spark, source_dir, "games_scheduled", ingest.ingest_games_narrow(c.table("game_pages"), c.raw_games))
+    pages = c.table("game_pages") if day is None else ingest.pages_for_days(c.table("game_pages"), day, day)
+    return _land(spark, source_dir, "games_scheduled", ingest.ingest_games_narrow(pages, c.raw_games))
 
 
 def backfill_days(spark: SparkSession, source_dir: str, start: str = "2024-01-01", end: str = "2024-03-31") -> DataFrame:

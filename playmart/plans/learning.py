@@ -2,8 +2,8 @@
 
 Features of a game are tokens of its known links (``genre:4``, ``tag:31``,
 ``platform:1``) plus release-date numbers.  Tokens are gathered per game with
-one aggregation and vectorised by ``CountVectorizer`` (binary, vocabulary
-bounded by the lookup dimensions); training runs distributed (L-BFGS over
+one aggregation and vectorised by ``CountVectorizer`` (binary, with a vocabulary
+as large as the lookup dimensions); training runs distributed (L-BFGS over
 ``treeAggregate``).  Train/test splits hash the game id, so they are stable.
 The regularisation strength is chosen on a validation split of the training
 games (``TrainValidationSplit``): where the links carry no signal the strongest
@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import CountVectorizer, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.classification import LogisticRegression
@@ -55,8 +55,10 @@ def in_holdout(game_id_col: str = "game_id", percent: int = 20) -> F.Column:
     return F.pmod(F.xxhash64(F.col(game_id_col)), F.lit(100)) < percent
 
 
-def _vectorizer(min_df: float) -> list:
-    return [CountVectorizer(inputCol="tokens", outputCol="link_vec", binary=True, minDF=min_df),
+def _vectorizer(lookups: list[DataFrame]) -> list:
+    """Stages that turn tokens and date numbers into features, with room for every id of ``lookups``."""
+    ids = max(1, sum(lookup.count() for lookup in lookups))
+    return [CountVectorizer(inputCol="tokens", outputCol="link_vec", binary=True, vocabSize=ids),
             VectorAssembler(inputCols=["link_vec", "year_offset", "undated", "tba_flag"], outputCol="features")]
 
 
@@ -64,21 +66,25 @@ REG_GRID = (0.01, 0.1, 1.0, 10.0, 100.0)
 GENRE_REG_GRID = (0.01, 0.1, 1.0, 10.0)
 
 
-def _fit_tuned(pipeline: Pipeline, stage, evaluator, regs: tuple, train: DataFrame):
-    """Best pipeline over ``regs`` on a validation split; the training rows are kept in
-    memory for the fits (every candidate reads them) and released afterwards."""
+def _fit_tuned(features: list, stage, evaluator, regs: tuple, train: DataFrame) -> PipelineModel:
+    """``features`` fitted once, then the best ``stage`` over ``regs`` on a validation split.
+
+    The vectors are kept in memory for the fits (every candidate reads them) and released afterwards.
+    """
     grid = ParamGridBuilder().addGrid(stage.regParam, list(regs)).build()
-    search = TrainValidationSplit(estimator=pipeline, estimatorParamMaps=grid, evaluator=evaluator,
+    search = TrainValidationSplit(estimator=stage, estimatorParamMaps=grid, evaluator=evaluator,
                                   trainRatio=0.8, seed=7, parallelism=len(regs))
-    train = train.persist()
+    prepared = Pipeline(stages=features).fit(train)
+    kept = [c for c in ("features", "label", "weight") if c in [*train.columns, "features", "label"]]
+    vectors = prepared.transform(train).select(kept).persist()
     try:
-        return search.fit(train).bestModel
+        return PipelineModel([*prepared.stages, search.fit(vectors).bestModel])
     finally:
-        train.unpersist()
+        vectors.unpersist()
 
 
 def rating_model(stg_games: DataFrame, genres: DataFrame, platforms: DataFrame, tags: DataFrame,
-                 holdout: bool = False, regs: tuple = GENRE_REG_GRID):
+                 holdout: bool = False, regs: tuple = REG_GRID):
     """Fits rating ~ links + release date on rated games (rating > 0; 0.00 means unrated).
 
     With ``holdout`` the games in the hashed 20% hold-out are left out of
@@ -88,8 +94,7 @@ def rating_model(stg_games: DataFrame, genres: DataFrame, platforms: DataFrame,
     rated = feats.where(F.col("rating") > 0).withColumn("label", F.col("rating").cast(T.DoubleType()))
     train = rated.where(~in_holdout()) if holdout else rated
     lr = LinearRegression(featuresCol="features", labelCol="label", elasticNetParam=0.0, maxIter=50)
-    model = _fit_tuned(Pipeline(stages=[*_vectorizer(2.0), lr]), lr, RegressionEvaluator(metricName="rmse"), regs,
-                       train)
+    model = _fit_tuned(_vectorizer([genres, tags, platforms]), lr, RegressionEvaluator(metricName="rmse"), regs, train)
     return model, feats
 
 
@@ -118,9 +123,9 @@ def genre_model(stg_games: DataFrame, genres: DataFrame, platforms: DataFrame, t
     train = labelled.where(~in_holdout()) if holdout else labelled
     lr = LogisticRegression(featuresCol="features", labelCol="label", weightCol="weight", maxIter=100,
                             family="multinomial")
-    stages = [StringIndexer(inputCol="genre_label", outputCol="label"), *_vectorizer(1.0), lr]
+    stages = [StringIndexer(inputCol="genre_label", outputCol="label"), *_vectorizer([tags, platforms])]
     evaluator = MulticlassClassificationEvaluator(metricName="logLoss", weightCol="weight")
-    return _fit_tuned(Pipeline(stages=stages), lr, evaluator, regs, train), feats, links
+    return _fit_tuned(stages, lr, evaluator, regs, train), feats, links
 
 
 def ranked_genres(model, rows: DataFrame, top_k: int) -> DataFrame:

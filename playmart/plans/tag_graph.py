@@ -36,7 +36,8 @@ def tag_pagerank(tag_links: DataFrame, damping: float = 0.85, tolerance: float =
     join of the edge list with the ranks and an aggregation by target tag; the
     ranks are checkpointed to the shared checkpoint folder every
     ``check_every`` steps, which bounds the lineage and is when convergence is
-    tested (extra steps only move closer to the fixed point).
+    tested (extra steps only move closer to the fixed point).  Ranks that still move after
+    ``max_iterations`` steps raise an error.
     """
     spark = tag_links.sparkSession
     checkpoint_dir(spark)
@@ -73,5 +74,5 @@ def tag_pagerank(tag_links: DataFrame, damping: float = 0.85, tolerance: float =
         change = ranks.alias("n").join(prev.alias("o"), "tag_id").agg(
             F.sum(F.abs(F.col("n.score") - F.col("o.score")))).first()[0]
         if change is not None and change < tolerance:
-            break
-    return ranks.select("tag_id", "score")
+            return ranks.select("tag_id", "score")
+    raise RuntimeError(f"PageRank did not reach a change below {tolerance} within {max_iterations} steps")

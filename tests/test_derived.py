@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from playmart import jobs
 from playmart.catalogue import Catalogue
 from playmart.operators.links import PLATFORM, TAG
-from playmart.plans import analyses, learning, tag_graph
+from playmart.plans import analyses, landing, learning, tag_graph
+from playmart.sources.tables import Warehouse
 
 from .conftest import data_dir
 
@@ -156,3 +157,28 @@ def test_models_learn_a_planted_signal(spark):
     assert err.model < 0.2 * err.mean
     hits, base, n = genre_holdout_hits(c, planted)
     assert hits >= 0.95 * n and hits > base
+
+
+def test_tag_pagerank_raises_while_ranks_still_move(spark):
+    links = spark.createDataFrame([("a", 1), ("a", 2), ("b", 2), ("b", 3), ("b", 4)], "game_key string, tag_id long")
+    with pytest.raises(RuntimeError):
+        tag_graph.tag_pagerank(links, max_iterations=5)
+
+
+def test_scheduled_load_of_one_day_changes_only_its_games(spark):
+    c = Catalogue(spark, data_dir("odd"))
+    pages = c.table("game_pages")
+    day = pages.groupBy("day").count().orderBy(F.desc("count"), "day").first().day
+    landed = landing.page_records(pages.where(F.col("day") == day)).select("game_id")
+    loaded = jobs.ingest_games_narrow(spark, data_dir("odd"), str(day))
+    same = ["game_id", "name", "rating", "updated_at"]
+    others = lambda games: sorted(map(str, games.join(landed, "game_id", "left_anti").select(same).collect()))
+    assert others(loaded) == others(c.raw_games)
+
+
+def test_daily_load_stores_and_logs_missing_fields(spark, caplog):
+    expected = jobs.missing_fields_report(spark, data_dir("odd")).count()
+    jobs.ingest_games_daily(spark, data_dir("odd"))
+    stored = Warehouse.for_source(spark, data_dir("odd")).read("landing", "missing_game_fields")
+    assert stored.count() == expected
+    assert bool(expected) == any("missing_game_fields" in r.message for r in caplog.records)
