@@ -5,12 +5,11 @@ shingles) with the smallest hashes and keeps them in text order, so moved text c
 edited text.  Texts that share a sketch are candidates.  An alignment of their shingles within the
 band that the threshold allows then decides.
 
-Exact copies are united before anything else.  Members of a bucket are linked to its first member,
-then to two chosen by a hash of bucket and member, instead of to each other.  The chosen ones differ
-from bucket to bucket, so two similar texts, which share many buckets, meet through some of them even
-if most members are unlike both.  A link is only aligned while its ends are in different groups.  A
-bucket whose members are all in one group is done; in the others, members are chosen anew until two
-draws in a row find no further link.
+Exact copies are united before anything else, and each text is aligned with one first member of its
+buckets.  The members of buckets that still hold several groups are then searched exactly.  Two texts
+at the threshold must share one of their rarest shingles, early enough in both that what follows can
+still make up the rest.  All pairs of different groups that do are aligned, so a link is found however
+many unlike texts share its bucket.
 """
 
 from __future__ import annotations
@@ -137,6 +136,43 @@ def _align(size: int, threshold: float):
     return align
 
 
+def _parts(size: int):
+    """(doc_id, n, shingle) for every shingle of a text that has n."""
+
+    def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, 1 << 20):
+            own = shingles(Texts.of(batch.column(1)), size)
+            counts = np.array([len(o) for o in own], np.int64)
+            flat = np.concatenate(own).view(np.int64) if own else np.zeros(0, np.int64)
+            yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(np.repeat(np.arange(len(own)), counts))),
+                                              pa.array(np.repeat(counts, counts)), pa.array(flat)], ["doc_id", "n", "shingle"])
+
+    return parts
+
+
+def _compare(size: int, threshold: float):
+    """Links (a, b) between the groups of a cell's pairs; pairs that earlier links connect are not aligned."""
+
+    def compare(texts: pa.Table, pairs: pa.Table) -> pa.Table:
+        own = dict(zip(texts["doc_id"].to_pylist(), shingles(Texts.of(texts["text"]), size), strict=True))
+        above: dict[int, int] = {}
+
+        def top(group: int) -> int:
+            while (up := above.get(group, group)) != group:
+                above[group] = group = above.get(up, up)
+            return group
+
+        links = []
+        for a, b, root_a, root_b in zip(*[pairs[c].to_pylist() for c in ("a", "b", "root_a", "root_b")], strict=True):
+            x, y = top(root_a), top(root_b)
+            if x != y and similarity(own[a], own[b], threshold) >= threshold:
+                above[max(x, y)] = min(x, y)
+                links.append((x, y))
+        return pa.table({"a": pa.array([x for x, _ in links], pa.int64()), "b": pa.array([y for _, y in links], pa.int64())})
+
+    return compare
+
+
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", size: int = 5, threshold: float = 0.8,
                     sketches: int = 32, picks: int = 4, sample: int = 256) -> DataFrame:
     """(doc_id, class_id) for every document: the smallest id among its near duplicates.
@@ -161,43 +197,55 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     shared = members.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
     members = members.join(shared, "key").checkpoint()
 
-    def aligned(pairs: DataFrame) -> DataFrame:
+    def stored(table: DataFrame) -> DataFrame:
         # Stored pairs have a known size: while they are small, Spark sends them to the texts, not all texts through a shuffle.
         path = f"{folder}/pairs-{uuid.uuid4().hex}"
-        pairs.write.parquet(path)
-        pairs = docs.sparkSession.read.parquet(path)
+        table.write.parquet(path)
+        return docs.sparkSession.read.parquet(path)
+
+    def aligned(pairs: DataFrame) -> DataFrame:
+        pairs = stored(pairs)
         left = pairs.join(rows.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
         right = rows.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")).join(pairs.select("b"), "b", "left_semi")
         return left.join(right, "b").select("a", "b", "text_a", "text_b").mapInArrow(_align(size, threshold), "a long, b long").checkpoint()
 
-    def apart(roots: DataFrame, draw: int) -> DataFrame:
-        """Pairs of members with two drawn members of their bucket that are in other groups."""
+    def apart(roots: DataFrame) -> tuple[DataFrame, int]:
+        """Pairs of different groups that may reach the threshold, among members of mixed buckets, and the shingles of these."""
         placed = members.join(roots, "doc_id")
-        drawn = F.struct(F.xxhash64("key", "doc_id", F.lit(draw)), "doc_id", "root")
-        hubs = placed.groupBy("key").agg(F.array(F.min(drawn), F.max(drawn)).alias("hubs"),
-                                         F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
-        linked = placed.join(hubs.select("key", "hubs"), "key").select("doc_id", "root", F.explode("hubs").alias("hub")).where("root != hub.root")
-        return linked.select(F.least("doc_id", "hub.doc_id").alias("a"), F.greatest("doc_id", "hub.doc_id").alias("b")).distinct()
+        mixed = placed.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("key")
+        open_ = stored(placed.join(mixed, "key").select("doc_id", "root").distinct())
+        parts = stored(rows.join(open_, "doc_id", "left_semi").mapInArrow(_parts(size), "doc_id long, n long, shingle long"))
+        held = parts.groupBy("shingle").agg(F.count("*").alias("of")).where("of > 1")
+        # Shingles of one text alone come first in its order; only their number matters.
+        ordered = parts.join(held, "shingle").groupBy("doc_id", "n").agg(F.array_sort(F.collect_set(F.struct("of", "shingle"))).alias("common"))
+        placed = ordered.select("doc_id", "n", F.posexplode("common").alias("at", "part"), (F.col("n") - F.size("common")).alias("alone"))
+        early = placed.select("doc_id", "n", "part.shingle", (F.col("n") - F.col("alone") - F.col("at")).alias("left")).where(
+            F.col("left") >= threshold * F.col("n") - 1e-9)
+        early = stored(early.join(open_, "doc_id"))
+        one, other = (early.select("shingle", *[F.col(c).alias(f"{c}_{end}") for c in ("doc_id", "root", "n", "left")]) for end in "ab")
+        enough = F.least("left_a", "left_b") >= threshold / (1 + threshold) * (F.col("n_a") + F.col("n_b")) - 1e-9
+        pairs = one.join(other, "shingle").where("doc_id_a < doc_id_b and root_a != root_b").where(enough)
+        return pairs.select(F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b"), "root_a", "root_b").distinct(), parts.count()
+
+    def compared(pairs: DataFrame, total: int) -> DataFrame:
+        """Links between groups.  Texts are dealt into blocks, and go once to each pair of blocks that has pairs of them."""
+        blocks = total // 200_000 + 1
+        block = lambda end: F.pmod(F.xxhash64(end), F.lit(blocks))
+        pairs = stored(pairs.withColumn("cell", F.least(block("a"), block("b")) * blocks + F.greatest(block("a"), block("b"))))
+        wanted = pairs.select("cell", F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+        texts = rows.join(stored(wanted), "doc_id").select("cell", "doc_id", "text")
+        return texts.groupBy("cell").cogroup(pairs.groupBy("cell")).applyInArrow(_compare(size, threshold), "a long, b long").checkpoint()
 
     def united(roots: DataFrame, links: DataFrame) -> DataFrame:
         """``roots`` after joining the groups that ``links`` connect."""
-        of = lambda end: roots.select(F.col("doc_id").alias(end), F.col("root").alias(f"root_{end}"))
-        between = links.join(of("a"), "a").join(of("b"), "b").select(F.col("root_a").alias("a"), F.col("root_b").alias("b"))
-        moved = groups_of(between).select(F.col("node").alias("root"), F.col("root").alias("moved"))
+        moved = groups_of(links).select(F.col("node").alias("root"), F.col("root").alias("moved"))
         return roots.join(moved, "root", "left").select("doc_id", F.coalesce("moved", "root").alias("root")).checkpoint()
 
     # First one link for each document, then those whose ends are still apart.
     firsts = members.groupBy("key").agg(F.min("doc_id").alias("a"))
     links = aligned(members.join(firsts, "key").groupBy(F.col("doc_id").alias("b")).agg(F.min("a").alias("a")).where("a < b"))
-    roots = members.select("doc_id", F.col("doc_id").alias("root")).distinct()
-    roots, draw, idle = united(roots, links), 0, 0
-    while idle < 2:
-        links = aligned(apart(roots, draw))
-        if links.isEmpty():
-            idle += 1
-        else:
-            idle, roots = 0, united(roots, links)
-        draw += 1
+    roots = united(members.select("doc_id", F.col("doc_id").alias("root")).distinct(), links)
+    roots = united(roots, compared(*apart(roots)))
     classes = copies.join(roots, F.col("first") == F.col("doc_id"), "left").select("digest", F.coalesce("root", "first").alias("class_id"))
     return sketched.select("doc_id", "digest").join(classes, "digest").select(
         "doc_id", F.when(F.col("doc_id").isNotNull(), F.col("class_id")).alias("class_id"))

@@ -94,3 +94,19 @@ def test_family_around_the_threshold(spark):
     want = smallest_connected(list(range(len(own))), pairs)
     got = {r.doc_id: r.class_id for r in near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
     assert got == want and 10 < len(set(want.values())) < 140
+
+
+def test_partners_among_texts_of_one_template(spark):
+    """Made-up texts share a template that keeps them just below the threshold; each has one partner above it."""
+    rng = random.Random(8)
+    word = lambda: f"w{rng.randrange(10**6)}"
+    template, texts = [word() for _ in range(176)], []
+    for _ in range(400):
+        own = [word() for _ in range(28)]
+        texts += [" ".join(template + own), " ".join(template + own[:9] + [word() for _ in range(19)])]
+    own = shingles(Texts.of(pa.array(texts)), 5)
+    assert similarity(own[0], own[1], 0.8) >= 0.8 > 0.78 > similarity(own[0], own[2], 0.5)
+    order = rng.sample(range(len(texts)), len(texts))
+    docs = spark.createDataFrame([(order[i], t) for i, t in enumerate(texts)], "doc_id long, text string")
+    got = {r.doc_id: r.class_id for r in near_duplicates(docs).collect()}
+    assert got == {order[i]: min(order[i], order[i ^ 1]) for i in range(len(texts))}
