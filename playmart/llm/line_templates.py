@@ -5,6 +5,8 @@ tokens.  Tokens with a digit are variable fields from the start.  Within a leaf,
 the template if enough documents have it at its place, and a variable field otherwise.  So "Page 3 of
 9" and "Posted by Ann" fall together with their like, while a line that shares its leaf by chance
 keeps its own form.
+
+A long line says too much to recur by chance, so its own form counts from the second document on.
 """
 
 from __future__ import annotations
@@ -43,15 +45,16 @@ class _Lines:
         self.leaf = mix(added(np.where(place < depth, weighed, np.uint64(0))) + self.count.astype(np.uint64))
 
 
-def _parse(depth: int):
-    """(doc_id, leaf, form), once for each form in a document."""
+def _parse(depth: int, long_line: int):
+    """(doc_id, copy, leaf, form, long), once for each form in a document; long lines have ``long_line`` tokens without digits."""
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, 4 << 20):
             lines = _Lines(Texts.of(batch.column(1)), depth)
             _, at = np.unique(mix(lines.form + lines.text.astype(np.uint64) * _STEP), return_index=True)
-            yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(lines.text[at])), pa.array(lines.leaf[at].view(np.int64)),
-                                              pa.array(lines.form[at].view(np.int64))], ["doc_id", "leaf", "form"])
+            long = sums(lines.tokens != _FIELD, np.append(lines.first, len(lines.tokens))) >= long_line
+            yield pa.RecordBatch.from_arrays([*[batch.column(i).take(pa.array(lines.text[at])) for i in (0, 2)], pa.array(lines.leaf[at].view(np.int64)),
+                                              pa.array(lines.form[at].view(np.int64)), pa.array(long[at])], ["doc_id", "copy", "leaf", "form", "long"])
 
     return parse
 
@@ -102,11 +105,13 @@ def _drop(depth: int):
 
 
 def drop_template_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", depth: int = 3, min_docs: int = 10,
-                        similarity: float = 0.6) -> DataFrame:
+                        similarity: float = 0.6, long_line: int = 10) -> DataFrame:
     """The documents without lines whose template at least ``min_docs`` documents have.
 
-    The document with the smallest id keeps its lines of a template, so nothing vanishes from the
-    corpus.  ``depth`` is the number of leading tokens in the tree.  A line joins a generalised
+    A line with at least ``long_line`` tokens without digits also goes if a second document has its
+    own form; equal texts count as one document there, and are left whole for a removal of copies.
+    The document with the smallest id keeps its lines of a template or form, so nothing
+    vanishes from the corpus.  ``depth`` is the number of leading tokens in the tree.  A line joins a generalised
     template if at least ``similarity`` of its tokens are part of it; else its template is its own
     form, with only the tokens with digits left open.
 
@@ -116,10 +121,14 @@ def drop_template_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "te
     """
     checkpoint_dir(docs.sparkSession)
     rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).cast("string").alias("text"))
-    lines = rows.dropna(subset=["doc_id"]).mapInArrow(_parse(depth), "doc_id long, leaf long, form long").checkpoint()
-    forms = lines.groupBy("leaf", "form").agg(F.count("*").alias("n"), F.min("doc_id").alias("first"))
+    lines = rows.dropna(subset=["doc_id"]).withColumn("copy", F.xxhash64("text")).mapInArrow(
+        _parse(depth, long_line), "doc_id long, copy long, leaf long, form long, long boolean").checkpoint()
+    forms = lines.groupBy("leaf", "form", "long").agg(F.count("*").alias("n"), F.min("doc_id").alias("first"),
+                                                      F.min_by("copy", "doc_id").alias("kept"), (F.min("copy") != F.max("copy")).alias("apart"))
     leaves = lines.groupBy("leaf").agg(F.count("*").alias("in_leaf")).where(F.col("in_leaf") >= min_docs)
-    held = forms.join(leaves.select("leaf"), "leaf").checkpoint()
+    found = forms.join(leaves.select("leaf", F.lit(True).alias("wide")), "leaf", "left").where("wide or (long and apart)").checkpoint()
+    held = found.where("wide").select("leaf", "form", "n", "first")
+    repeated = found.where("long and apart").select("leaf", "form", F.col("first").alias("keeper"), "kept")
 
     wanted = held.groupBy(F.col("first").alias("doc_id")).agg(F.collect_list("form").alias("forms"))
     tokens = rows.join(wanted, "doc_id").select("doc_id", "text", "forms").mapInArrow(_tokens(depth), "form long, place int, token long")
@@ -131,7 +140,8 @@ def drop_template_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "te
     template = F.when(F.col("share") >= similarity, F.struct("leaf", "template")).otherwise(F.struct("leaf", F.col("form").alias("template")))
     named = held.join(general.select("leaf", "form", template.alias("template")), ["leaf", "form"])
     recurring = named.groupBy("template").agg(F.sum("n").alias("docs"), F.min("first").alias("keeper")).where(F.col("docs") >= min_docs)
-    dropped = lines.join(named.join(recurring, "template").select("leaf", "form", "keeper"), ["leaf", "form"]).where("doc_id != keeper")
+    keepers = named.join(recurring, "template").select("leaf", "form", "keeper").unionByName(repeated, allowMissingColumns=True)
+    dropped = lines.join(keepers, ["leaf", "form"]).where("doc_id != keeper and (kept is null or copy != kept)")
     lists = dropped.groupBy("doc_id").agg(F.collect_list("form").alias("forms"))
 
     others = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != text]).alias("row")

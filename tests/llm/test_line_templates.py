@@ -34,5 +34,13 @@ def test_lines_of_recurring_templates_go(spark):
     assert (got[500].text or "", got[501].text, got[502].text, got[None].text) == ("", "", "\n\n", "Page 1 of 30")
 
 
+def test_long_lines_go_from_the_second_document_on(spark):
+    """Made-up texts: a long line in two documents, a short one, and rows of a table with other numbers."""
+    long = "the quick brown fox jumps over the lazy dog and then sleeps until noon"
+    texts = {4: f"{long}\nshort line of two\n1 2 3 4 5 6 7 8 9 10 11 12", 7: f"own\n{long}\nshort line of two\n2 3 4 5 6 7 8 9 10 11 12 13"}
+    rows = drop_template_lines(spark.createDataFrame([(7, texts[7]), (4, texts[4]), (7, texts[7])], "doc_id long, text string")).collect()
+    assert sorted((r.row.doc_id, r.text, r.n_dropped) for r in rows) == [(4, texts[4], 0)] + [(7, texts[7].replace(f"{long}\n", ""), 1)] * 2
+
+
 def test_empty_table(spark):
     assert drop_template_lines(spark.createDataFrame([], "doc_id long, text string")).count() == 0
