@@ -117,9 +117,9 @@ def find_runs(words: Words, least_words: int = 24) -> np.ndarray:
         if runs:
             add(firsts, texts, *zip(*runs, strict=True))
         low, width = width + 1, width * 3 // 2
-    if not found:
-        return np.zeros((0, 4), np.int64)
-    runs = np.concatenate(found)
+    runs = np.concatenate([np.zeros((0, 4), np.int64), *found])
+    if not len(runs):
+        return runs
     runs = runs[np.lexsort((runs[:, 3], runs[:, 2], runs[:, 1], runs[:, 0]))]
     # A stretch found with several periods has the smallest; the others are multiples of it.
     runs = runs[np.append(True, np.any(np.diff(runs[:, :3], axis=0) != 0, axis=1))]

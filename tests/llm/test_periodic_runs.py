@@ -55,3 +55,8 @@ def test_odd_rows(spark):
     assert (best[None].start, best[None].length, best[None].period, best[None].exponent_milli) == (0, 25, 2, 12500)
     assert best[1].exponent_milli is None and best[1].n_runs == 0
     assert periodic_runs(docs.limit(0)).count() == 0
+
+
+def test_repeats_that_are_no_runs(spark):
+    docs = spark.createDataFrame([(1, " ".join(["a"] * 20 + [str(i) for i in range(90)]))], "doc_id int, text string")
+    assert periodic_runs(docs).first().runs == []
