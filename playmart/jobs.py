@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playmart.catalogue import Catalogue
 from playmart.operators.links import GENRE, PLATFORM, TAG
-from playmart.plans import (analyses, ingest, integrity, landing, learning, marts, similarity, sketches, staging,
+from playmart.plans import (analyses, ingest, integrity, landing, learning, loading, marts, similarity, sketches, staging,
                             tag_graph, warehouse)
 from playmart.sources.tables import Warehouse, table_path
 from playmart.streaming import pages_stream
@@ -318,6 +318,42 @@ def replicate_landing_games(spark: SparkSession, source_dir: str) -> DataFrame:
     return _store(spark, source_dir, "raw", "games", Catalogue(spark, source_dir).raw_games)
 
 
+# ---- lasting tables: the daily cycle ---------------------------------------------------------
+
+def _daily(spark: SparkSession, source_dir: str) -> Warehouse:
+    """The warehouse that the daily jobs keep from one run to the next."""
+    return Warehouse(spark, Warehouse.for_source(spark, source_dir).path("daily", "tables"))
+
+
+def load_landing_tables(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Loads newly landed runs of all endpoints; returns what every run loaded so far has changed."""
+    c = Catalogue(spark, source_dir)
+    seeds = {of.name: c.table(f"raw_{of.name}") for of in loading.ENDPOINTS}
+    return loading.load_landing_tables(_daily(spark, source_dir), c.table("game_pages"), c.table("lookup_pages"), seeds)
+
+
+def load_games_by_release_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Loads newly landed runs; returns the months of release that the last load of games rewrote."""
+    load_landing_tables(spark, source_dir)
+    return loading.loaded_months(_daily(spark, source_dir))
+
+
+def refresh_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The daily cycle: loads newly landed runs, then brings the copied raw tables and all models up to date."""
+    wh, c = _daily(spark, source_dir), Catalogue(spark, source_dir)
+    load_landing_tables(spark, source_dir)
+    names = [f"raw_{of.name}" for of in loading.ENDPOINTS]
+    return warehouse.refresh_warehouse(spark, wh, {n: c.table(n) for n in names},
+                                       {f"raw_{n}": t for n, t in loading.landing_tables(wh).items()}, loading.loads(wh))
+
+
+def games_missed_by_watermark(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Refreshes the warehouse and compares its landed with its staged games."""
+    refresh_warehouse(spark, source_dir)
+    wh = _daily(spark, source_dir)
+    return warehouse.games_missed_by_watermark(loading.landing_tables(wh)["games"], wh.read("staging", "stg_games"))
+
+
 # ---- integrity checks -----------------------------------------------------------------
 
 def _lookups(c: Catalogue) -> dict[str, DataFrame]:

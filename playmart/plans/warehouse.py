@@ -98,10 +98,49 @@ def build_marts(stg: dict[str, DataFrame], wh: Warehouse) -> dict[str, DataFrame
     return m
 
 
+def model_counts(tables: dict[str, DataFrame]) -> DataFrame:
+    """One row per model with its stored row count."""
+    counts = [tables[name].agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("model"), "row_count")
+              for name in MODEL_ORDER]
+    return reduce(DataFrame.unionByName, counts).select("model", F.col("row_count").cast(T.LongType()))
+
+
 def build_warehouse(spark: SparkSession, raw: dict[str, DataFrame], wh: Warehouse, full_refresh: bool = False) -> DataFrame:
     """Builds every model and returns one row per model with its stored row count."""
     tables = build_staging(raw, wh, full_refresh)
     tables.update(build_marts(tables, wh))
-    counts = [tables[name].agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("model"), "row_count")
-              for name in MODEL_ORDER]
-    return reduce(DataFrame.unionByName, counts).select("model", F.col("row_count").cast(T.LongType()))
+    return model_counts(tables)
+
+
+def refresh_warehouse(spark: SparkSession, wh: Warehouse, first: dict[str, DataFrame], landed: dict[str, DataFrame], loads: int) -> DataFrame:
+    """Brings all models up to date with the landing tables and returns model, rows_before and rows_after.
+
+    ``landed`` holds the landing tables by the name of the raw table that each is copied to, and
+    ``loads`` says how many runs have been loaded into them.  A warehouse without models is first built
+    from the tables in ``first``.  When no run was loaded since the last refresh, nothing is written
+    and the report of that refresh is returned again.
+    """
+    last = wh.read("reports", "refresh")
+    if last is None:
+        build_warehouse(spark, first, wh, full_refresh=True)
+    elif last.first()["loads"] == loads:
+        return last.drop("loads")
+    stored = {name: wh.read("staging" if name.startswith("stg_") else "marts", name) for name in MODEL_ORDER}
+    before = model_counts(stored).withColumnRenamed("row_count", "rows_before").checkpoint()
+    raw = write_layer(wh, "raw", landed)
+    after = build_warehouse(spark, raw, wh).withColumnRenamed("row_count", "rows_after")
+    return wh.write(before.join(after, "model").withColumn("loads", F.lit(loads)), "reports", "refresh").drop("loads")
+
+
+def games_missed_by_watermark(landed: DataFrame, staged: DataFrame) -> DataFrame:
+    """Landed games that the staging table lacks or holds with another update time, so that they can be reloaded.
+
+    The incremental staging run takes only rows newer than all it has, so it passes over games that land
+    late or carry no update time.
+    """
+    old = staged.select("game_id", F.struct("updated_at").alias("staged"))
+    found = landed.select("game_id", F.col("updated_at").alias("landing_updated")).join(old, "game_id", "left")
+    missing = F.col("staged").isNull()
+    return found.where(missing | ~F.col("landing_updated").eqNullSafe(F.col("staged.updated_at"))).select(
+        "game_id", F.when(missing, "missing").otherwise("differs").alias("problem"), "landing_updated",
+        F.col("staged.updated_at").alias("staged_updated"))

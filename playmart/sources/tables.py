@@ -1,8 +1,10 @@
 """Reading raw tables and writing warehouse tables as Parquet.
 
-Every write of a table goes to a new version folder below the table's own, and readers take
-the newest version that was finished.  An interrupted write thus leaves the last version in
-force, and a table can be rebuilt from itself.  One writer per table is assumed.
+A table keeps its last few versions, each in a folder of its own, and readers take the newest one
+that was finished.  A write overwrites the oldest version, so an interrupted one leaves the last
+version in force, a table can be rebuilt from itself, and disk use doesn't grow with every run.
+Partitioned tables can also be changed in place, partition by partition.  One writer per table is
+assumed.
 """
 
 from __future__ import annotations
@@ -14,8 +16,10 @@ from playmart import schemas
 from playmart.session import warehouse_root
 
 
-#: A version folder's name is this and its number.
-VERSION = "version="
+#: Versions of a table that are kept; each new one overwrites the oldest.
+KEPT = 3
+#: An empty file of this name and a version's number marks its folder as finished.
+MARK = "_version-"
 
 
 def table_path(source_dir: str, name: str) -> str:
@@ -33,7 +37,6 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._written: dict[tuple[str, str], list[str]] = {}
 
     @classmethod
     def for_source(cls, spark: SparkSession, source_dir: str) -> "Warehouse":
@@ -42,40 +45,46 @@ class Warehouse:
     def path(self, layer: str, name: str) -> str:
         return f"{self.root}/{layer}/{name}"
 
-    def _versions(self, layer: str, name: str) -> list[tuple[int, bool]]:
-        """(number, is it finished) of every version of a table, in order."""
-        jvm, table = self.spark._jvm, self.path(layer, name)
-        folder = jvm.org.apache.hadoop.fs.Path(table)
-        files = folder.getFileSystem(self.spark._jsc.hadoopConfiguration())
-        if not files.exists(folder):
-            return []
-        names = [s.getPath().getName() for s in files.listStatus(folder)]
-        numbers = sorted(int(n[len(VERSION):]) for n in names if n.startswith(VERSION))
-        return [(n, files.exists(jvm.org.apache.hadoop.fs.Path(f"{table}/{VERSION}{n}/_SUCCESS"))) for n in numbers]
-
-    def read(self, layer: str, name: str) -> DataFrame | None:
-        """The newest finished version, or None when the table has not been created yet."""
-        finished = [n for n, done in self._versions(layer, name) if done]
-        return self.spark.read.parquet(f"{self.path(layer, name)}/{VERSION}{finished[-1]}") if finished else None
+    def _files(self, path: str):
+        """(Hadoop path, its file system)"""
+        folder = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+        return folder, folder.getFileSystem(self.spark._jsc.hadoopConfiguration())
+
+    def _versions(self, layer: str, name: str) -> dict[int, str]:
+        """Folder of every finished version of a table by its number."""
+        found = {}
+        for slot in range(KEPT):
+            path = f"{self.path(layer, name)}/slot={slot}"
+            folder, files = self._files(path)
+            if files.exists(folder):
+                names = [s.getPath().getName() for s in files.listStatus(folder)]
+                found |= {int(n.removeprefix(MARK)): path for n in names if n.startswith(MARK)}
+        return found
+
+    def read(self, layer: str, name: str, schema: T.StructType | None = None) -> DataFrame | None:
+        """The newest finished version, or None when the table has not been created yet.
+
+        A partitioned table without rows has no file that tells its schema, so it needs ``schema``.
+        """
+        versions = self._versions(layer, name)
+        reader = self.spark.read.schema(schema) if schema else self.spark.read
+        return reader.parquet(versions[max(versions)]) if versions else None
 
     def write(self, df: DataFrame, layer: str, name: str, partition_by: list[str] | None = None) -> DataFrame:
-        """Replaces the table with ``df``, which may be computed from it, and returns the stored table.
-
-        Versions that this object wrote before the last one are removed.
-        """
-        number = max((n for n, _ in self._versions(layer, name)), default=0) + 1
-        path = f"{self.path(layer, name)}/{VERSION}{number}"
-        writer = df.write
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(path)
-        own = self._written.setdefault((layer, name), [])
-        own.append(path)
-        while len(own) > 2:
-            old = self.spark._jvm.org.apache.hadoop.fs.Path(own.pop(0))
-            old.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(old, True)
+        """Replaces the table with ``df``, which may be computed from it, and returns the stored table."""
+        number = max(self._versions(layer, name), default=0) + 1
+        path = f"{self.path(layer, name)}/slot={number % KEPT}"
+        df.write.mode("overwrite").partitionBy(*partition_by or []).parquet(path)
+        mark, files = self._files(f"{path}/{MARK}{number}")
+        files.create(mark).close()
         return self.spark.read.schema(df.schema).parquet(path)
 
+    def replace_partitions(self, df: DataFrame, layer: str, name: str, partition_by: list[str]) -> None:
+        """Replaces the partitions that ``df`` has rows of, in the newest version; other files stay as they are."""
+        versions = self._versions(layer, name)
+        df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(
+            versions[max(versions)])
+
     def log(self, name: str, schema: T.StructType) -> DataFrame | None:
         """An append-only log, or None before its first write."""
         try:
