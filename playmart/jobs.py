@@ -15,6 +15,7 @@ from playmart.catalogue import Catalogue
 from playmart.operators.links import GENRE, PLATFORM, TAG
 from playmart.plans import (analyses, ingest, integrity, landing, learning, loading, marts, similarity, sketches, staging,
                             tag_graph, warehouse)
+from playmart.sources import paged_api
 from playmart.sources.tables import Warehouse, table_path
 from playmart.streaming import pages_stream
 from playmart.streaming.pages_stream import PageStream
@@ -354,6 +355,17 @@ def games_missed_by_watermark(spark: SparkSession, source_dir: str) -> DataFrame
     return warehouse.games_missed_by_watermark(loading.landing_tables(wh)["games"], wh.read("staging", "stg_games"))
 
 
+def extract_catalogue(spark: SparkSession, source_dir: str, cap: int = 20) -> DataFrame:
+    """Reads all lists through the paged reader, which here replays the landed pages; warns about failed lists."""
+    c, wh = Catalogue(spark, source_dir), Warehouse.for_source(spark, source_dir)
+    pages = c.table("game_pages")
+    days = sorted(r.day for r in pages.select("day").distinct().collect())
+    records, failed = paged_api.extract(wh, paged_api.LandedPages.of(wh, pages, c.table("lookup_pages")), days, cap)
+    for row in failed.collect():
+        log.warning("%s of %s: %s", row.endpoint, row.day or "all days", row.error)
+    return records
+
+
 # ---- integrity checks -----------------------------------------------------------------
 
 def _lookups(c: Catalogue) -> dict[str, DataFrame]:

@@ -61,6 +61,11 @@ class Warehouse:
                 found |= {int(n.removeprefix(MARK)): path for n in names if n.startswith(MARK)}
         return found
 
+    def folder(self, layer: str, name: str) -> str:
+        """Where the files of the newest finished version lie."""
+        versions = self._versions(layer, name)
+        return versions[max(versions)]
+
     def read(self, layer: str, name: str, schema: T.StructType | None = None) -> DataFrame | None:
         """The newest finished version, or None when the table has not been created yet.
 
@@ -81,9 +86,8 @@ class Warehouse:
 
     def replace_partitions(self, df: DataFrame, layer: str, name: str, partition_by: list[str]) -> None:
         """Replaces the partitions that ``df`` has rows of, in the newest version; other files stay as they are."""
-        versions = self._versions(layer, name)
         df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(
-            versions[max(versions)])
+            self.folder(layer, name))
 
     def log(self, name: str, schema: T.StructType) -> DataFrame | None:
         """An append-only log, or None before its first write."""
