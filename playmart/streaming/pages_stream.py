@@ -15,12 +15,16 @@ uninterrupted pass.
 
 from __future__ import annotations
 
+import json
+from collections.abc import Iterator
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
+from pyspark.sql import DataFrame, Row, SparkSession, functions as F, types as T
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from playmart import schemas
 from playmart.operators.records import json_number, strict_date
+from playmart.operators.upsert import upsert
 from playmart.plans import ingest, landing
 from playmart.sources.pages import distinct_landings, parse_envelopes
 from playmart.sources.tables import Warehouse
@@ -73,51 +77,78 @@ def _append_new_landings(wh: Warehouse, log_name: str, batch: DataFrame) -> Data
 
 # ---- games landing table -------------------------------------------------------------------
 
-def _stamped_target(target: DataFrame) -> DataFrame:
-    return target.select(*schemas.RAW_GAMES.fieldNames(),
-                         F.lit(None).cast(T.TimestampNTZType()).alias(RUN_STAMP[0]),
-                         F.lit(None).cast(T.LongType()).alias(RUN_STAMP[1]))
+STAMPED_GAMES = schemas.struct(*[(f.name, f.dataType) for f in schemas.RAW_GAMES], (RUN_STAMP[0], schemas.TS), (RUN_STAMP[1], schemas.L))
+PAGE = schemas.GAME_PAGES.fieldNames()
 
 
-def _apply_complete_runs(wh: Warehouse, run_ids: DataFrame, table: str) -> None:
-    """Upserts the records of the given runs that are complete and successful.
+class OpenRuns(StatefulProcessor):
+    """Holds the pages of each run until its scan can end, then gives them out together.
 
-    A game row records the run that last wrote it; a record replaces it only
-    when its run sorts later (earliest landing, then run id).  Applying a run
-    twice, or runs out of order, therefore yields the same table as applying
-    every run once in order.
+    A scan ends at the first page that stops it, once that page and all before it have landed.  Pages
+    that land later change nothing, so a released run leaves only a mark.
     """
-    log = wh.log("game_pages_log", schemas.GAME_PAGES)
-    pages = log.join(run_ids, "run_id", "left_semi")
-    batch = ingest.game_batch_with_runs(pages)
-    target = wh.read("landing", table)
-    stamp_new = F.struct(F.col("b._run_first_fetched_at"), F.col("b._run_id"))
-    stamp_old = F.struct(F.col("t._run_first_fetched_at"), F.col("t._run_id"))
-    j = target.alias("t").join(batch.alias("b"), "game_id", "full_outer")
-    take_new = F.col("b._run_id").isNotNull() & (F.col("t._run_id").isNull() | (stamp_new > stamp_old))
-    cols = [F.col("game_id")] + [F.when(take_new, F.col(f"b.{c}")).otherwise(F.col(f"t.{c}")).alias(c)
-                                 for c in [*schemas.RAW_GAMES.fieldNames()[1:], *RUN_STAMP]]
-    wh.write(j.select(*cols), "landing", table)
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        text = T.StructType([T.StructField("page", T.StringType())])
+        self.pages = handle.getMapState("pages", T.StructType([T.StructField("number", T.IntegerType())]), text)
+        self.released = handle.getValueState("released", T.StructType([T.StructField("released", T.BooleanType())]))
+
+    def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues) -> Iterator[Row]:
+        if self.released.exists():
+            return
+        for row in rows:
+            self.pages.updateValue((row.page,), (json.dumps([row.landed, row.stops]),))
+        held = {number[0]: json.loads(text[0]) for number, text in self.pages.iterator()}
+        number = 1
+        while number in held and not held[number][1]:
+            number += 1
+        if number in held:
+            self.pages.clear()
+            self.released.update((True,))
+            yield from (Row(landed=held[i][0]) for i in range(1, number + 1))
+
+    def close(self) -> None:
+        pass
+
+
+def complete_runs(spark: SparkSession, pages: DataFrame, cap: int = 20) -> DataFrame:
+    """Pages of a stream, held back until all that their run reads have landed."""
+    parsed = parse_envelopes(pages.where(F.col("page") >= 1))
+    stops = ~F.col("ok") | (F.col("n_results") == 0) | ~F.col("has_next") | (F.col("page") == cap)
+    held = parsed.select("run_id", "page", stops.alias("stops"), F.to_json(F.struct(*PAGE)).alias("landed"))
+    released = held.groupBy("run_id").transformWithState(OpenRuns(), "landed string", "Append", "None")
+    return released.select(F.from_json("landed", schemas.GAME_PAGES).alias("p")).select("p.*")
 
 
 def stream_upsert_games(spark: SparkSession, source: PageStream, seed: DataFrame, table: str = "games_stream") -> DataFrame:
     """Keeps the games landing table current from streamed page landings.
 
-    The table is created from ``seed`` when absent.  Each micro-batch appends
-    its new landings to the job's de-duplicated page log and re-scans the runs
-    it touched: runs that are now complete and successful are upserted, runs
-    still missing a page wait for a later batch.  Returns the table.
+    The table is created from ``seed`` when absent.  Pages of runs that are still open are streaming
+    state, so a micro-batch gets only the runs that it completes.  It adds their games as a file of
+    changes of its own number, which a repeated batch writes again; no batch reads or rewrites anything
+    older.  Returns the table with the last change of every game, that of the run which sorts last (by
+    earliest landing, then run id), in whatever order the runs were completed.
     """
     wh = source.warehouse
-    if wh.read("landing", table) is None:
-        wh.write(_stamped_target(seed), "landing", table)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        touched = _append_new_landings(wh, "game_pages_log", batch).select("run_id").distinct()
-        _apply_complete_runs(wh, touched, table)
-
-    source.run(source.read(spark), handle)
-    return wh.read("landing", table).select(*schemas.RAW_GAMES.fieldNames())
+    changes = f"{source.job}_changes"
+    stored = wh.read("landing", table)
+    stored = wh.write(seed.select(*schemas.RAW_GAMES.fieldNames()), "landing", table) if stored is None else stored
+
+    def apply(pages: DataFrame, batch_id: int) -> None:
+        ingest.game_batch_with_runs(pages).write.mode("overwrite").parquet(f"{wh.path('logs', changes)}/batch={batch_id}")
+
+    provider = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(provider)
+    spark.conf.set(provider, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        source.run(complete_runs(spark, source.read(spark)), apply)
+    finally:
+        spark.conf.set(provider, before)
+    changed = wh.log(changes, STAMPED_GAMES)
+    if changed is None:
+        return stored
+    last = changed.groupBy("game_id").agg(F.max_by(F.struct(*schemas.RAW_GAMES.fieldNames()), F.struct(*RUN_STAMP)).alias("g"))
+    return upsert(stored, last.select("g.*"), ["game_id"])
 
 
 # ---- newest version per game -----------------------------------------------------------------

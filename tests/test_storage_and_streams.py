@@ -9,7 +9,7 @@ from playmart import jobs, schemas
 from playmart.functions.json import json_array
 from playmart.operators.links import GENRE, link_elements
 from playmart.operators.records import strict_timestamp
-from playmart.plans import landing
+from playmart.plans import ingest, landing
 from playmart.sources.tables import Warehouse, read_table, table_path
 from playmart.streaming.pages_stream import PageStream, stream_latest_versions, stream_new_games, stream_page_quality, stream_upsert_games
 
@@ -54,6 +54,25 @@ def test_streams_over_a_folder_equal_those_over_a_file(spark, folder_log, tmp_pa
         assert len(whole) == jobs.latest_game_versions(spark, data_dir("odd")).count()
 
 
+def test_a_stream_stopped_midway_goes_on_where_it_was(spark, folder_log, tmp_path, monkeypatch):
+    games = read_table(spark, data_dir("odd"), "raw_games")
+    source, load, calls = PageStream(folder_log, Warehouse(spark, str(tmp_path)), "s", max_files_per_trigger=1), ingest.game_batch_with_runs, []
+
+    def stops_once(pages):
+        calls.append(1)
+        if len(calls) == 2:
+            raise RuntimeError("stopped")
+        return load(pages)
+
+    monkeypatch.setattr(ingest, "game_batch_with_runs", stops_once)
+    with pytest.raises(Exception, match="stopped"):
+        stream_upsert_games(spark, source, games)
+    found = stream_upsert_games(spark, source, games)
+    monkeypatch.undo()
+    want = jobs.ingest_games_daily(spark, data_dir("odd")).select(found.columns)
+    assert len(calls) > 2 and found.exceptAll(want).isEmpty() and want.exceptAll(found).isEmpty()
+
+
 def test_arrays_with_elements_of_other_kinds_keep_their_links(spark):
     texts = ['[1,{"id":2}]', '\n [{"id":"3"},null,"x",[4]]', "null", "[]", None, '{"id":5}', "[{"]
     df = spark.createDataFrame(list(enumerate(texts)), "game_id long, genres string")
