@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playmart.catalogue import Catalogue
 from playmart.operators.links import GENRE, PLATFORM, TAG
-from playmart.plans import (analyses, ingest, integrity, landing, learning, loading, marts, similarity, sketches, staging,
-                            tag_graph, warehouse)
+from playmart.plans import (analyses, history, ingest, integrity, landing, learning, loading, marts, similarity, sketches,
+                            staging, tag_graph, warehouse)
 from playmart.sources import paged_api
 from playmart.sources.tables import Warehouse, table_path
 from playmart.streaming import pages_stream
@@ -166,6 +166,11 @@ def top_rated_games_per_genre(spark: SparkSession, source_dir: str) -> DataFrame
     return analyses.top_rated_games_per_genre(c.stg_games, c.genres)
 
 
+def rating_mix_by_genre(spark: SparkSession, source_dir: str) -> DataFrame:
+    c = Catalogue(spark, source_dir)
+    return analyses.rating_mix_by_genre(c.stg_games, c.genres)
+
+
 def releases_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
     return analyses.releases_by_month(Catalogue(spark, source_dir).raw_games)
 
@@ -261,6 +266,18 @@ def days_to_backfill(spark: SparkSession, source_dir: str) -> DataFrame:
     return ingest.days_to_backfill(_pages(spark, source_dir))
 
 
+def games_gone_from_source(spark: SparkSession, source_dir: str) -> DataFrame:
+    return history.games_gone_from_source(_pages(spark, source_dir))
+
+
+def lookup_drift_over_time(spark: SparkSession, source_dir: str) -> DataFrame:
+    return history.lookup_drift_over_time(Catalogue(spark, source_dir).table("lookup_snapshots"))
+
+
+def lookup_catalogue_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    return history.lookup_catalogue_changes(Catalogue(spark, source_dir).table("lookup_snapshots"))
+
+
 # ---- landing tables ---------------------------------------------------------------------
 
 def _land(spark: SparkSession, source_dir: str, name: str, df: DataFrame) -> DataFrame:

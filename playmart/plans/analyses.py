@@ -11,8 +11,9 @@ combines map-side so that a hot key (a platform on most games) stays cheap.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, functions as F, types as T
+from pyspark.sql import Column, DataFrame, Window, functions as F, types as T
 
+from playmart.functions.json import element_id, json_array, json_integer
 from playmart.functions.keys import decade, surrogate_key
 from playmart.operators.links import GENRE, PLATFORM, STORE, TAG, LinkKind, known_links
 from playmart.operators.ranking import rank_desc, top_ranked
@@ -198,3 +199,23 @@ def platform_release_timeline(stg_games: DataFrame, platforms: DataFrame) -> Dat
     dated = game_links(stg_games, PLATFORM, platforms, ["game_id", "released"]).where(F.col("released").isNotNull()).distinct()
     months = dated.groupBy("platform_id", F.trunc("released", "month").alias("month")).agg(F.count("*").alias("game_count"))
     return months.join(platforms, "platform_id").select("platform_id", "platform_name", "month", "game_count")
+
+
+def rating_mix_by_genre(stg_games: DataFrame, genres: DataFrame) -> DataFrame:
+    """Votes for every verdict (exceptional, meh, ...) in each genre, and their share of the genre's votes.
+
+    The breakdown of a game's ratings is parsed once, then counted for each distinct genre of the game.
+    Elements without an integer id or count are skipped; text that is no JSON array adds nothing.
+    """
+    ids = F.array_distinct(F.transform(json_array(GENRE.array_col, GENRE.element_schema()), lambda e: element_id(e, list(GENRE.path))))
+    games = stg_games.select(ids.alias("genre_ids"), F.try_parse_json("ratings").alias("ratings")).where(F.size("genre_ids") > 0)
+    # An object would give its fields, each with a key.
+    verdicts = games.lateralJoin(games.sparkSession.tvf.variant_explode(F.col("ratings").outer())).where(F.col("key").isNull())
+    text = lambda name: F.try_variant_get("value", f"$.{name}", "string")
+    votes = verdicts.select("genre_ids", json_integer(text("id")).alias("rating_id"), text("title").alias("title"),
+                            json_integer(text("count")).alias("votes")).dropna(subset=["rating_id", "votes"])
+    sums = votes.select(F.explode("genre_ids").alias("genre_id"), "rating_id", "title", "votes").groupBy("genre_id", "rating_id").agg(
+        F.max("title").alias("rating_title"), F.sum("votes").alias("votes"))
+    total = F.sum("votes").over(Window.partitionBy("genre_id"))
+    return sums.join(genres, "genre_id").select(
+        "genre_id", "genre_name", "rating_id", "rating_title", "votes", F.try_divide(F.col("votes").cast("double"), total).alias("share"))

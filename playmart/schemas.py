@@ -41,11 +41,14 @@ GAME_PAGES = struct(("fetch_id", L), ("run_id", L), ("day", D), ("page", I), ("r
                     ("fetched_at", TS), ("status", I), ("body", S))
 LOOKUP_PAGES = struct(("fetch_id", L), ("run_id", L), ("endpoint", S), ("page", I),
                       ("request_url", S), ("fetched_at", TS), ("status", I), ("body", S))
+# Lookup tables as fetched again and again: one row per lookup in each snapshot.
+LOOKUP_SNAPSHOTS = struct(("entry_id", L), ("dimension", S), ("snapshot_at", TS), ("lookup_id", L), ("name", S), ("slug", S),
+                          ("games_count", I))
 
 TABLES: dict[str, T.StructType] = {
     "raw_games": RAW_GAMES, "raw_genres": RAW_GENRES, "raw_platforms": RAW_PLATFORMS,
     "raw_stores": RAW_STORES, "raw_tags": RAW_TAGS, "game_pages": GAME_PAGES,
-    "lookup_pages": LOOKUP_PAGES,
+    "lookup_pages": LOOKUP_PAGES, "lookup_snapshots": LOOKUP_SNAPSHOTS,
 }
 
 # Page envelope: only `next` and `results` are read; each result stays JSON text.
