@@ -8,8 +8,10 @@ band that the threshold allows then decides.
 Exact copies are united before anything else, and each text is aligned with one first member of its
 buckets.  The members of buckets that still hold several groups are then searched exactly.  Two texts
 at the threshold must share one of their rarest shingles, early enough in both that what follows can
-still make up the rest.  All pairs of different groups that do are aligned, so a link is found however
-many unlike texts share its bucket.
+still make up the rest, and their bitmaps may differ little.  In rounds, each member is aligned with one
+drawn from another group that it meets so, and groups are united after each round; a family of near
+copies thus grows together at a cost in proportion to its members.  When a round finds few links, all
+pairs of different groups that are left are aligned, so no link is lost.
 """
 
 from __future__ import annotations
@@ -17,10 +19,11 @@ from __future__ import annotations
 import uuid
 from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.llm.text_arrays import ALPHANUMERIC, Texts, mix, slices, windows, words_of
@@ -29,6 +32,13 @@ from playmart.sources.tables import table_path
 
 _ODD = np.random.Generator(np.random.PCG64(7)).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
+#: Rounds end once one finds no more than this part of the links that the best one found.
+WORTH = 0.1
+#: Words of the bitmap that sums up a text's shingles.
+BITS = [f"bits{i}" for i in range(16)]
+#: Numbers of shingles of texts that can be near duplicates by one shingle left out, at a similarity of 0.8 or more.
+FEW = (4, 9)
+
 
 def shingles(texts: Texts, size: int) -> list[np.ndarray]:
     """Hashes of every text's shingles in text order, each labelled with how often it came before."""
@@ -49,7 +59,9 @@ def shingles(texts: Texts, size: int) -> list[np.ndarray]:
 def order_minhash(own: np.ndarray, sketches: int, picks: int, sample: int) -> np.ndarray:
     """One key for each sketch: the ``picks`` smallest shingles under its order of hashes, in text order.
 
-    Of a long text, the ``sample`` shingles with the smallest hashes stand for all.
+    Of a long text, the ``sample`` shingles with the smallest hashes stand for all.  Texts of few
+    shingles share few sketches, but there a near duplicate has just one shingle more or less, so they
+    also get keys of all their shingles and of all but one.
     """
     if not len(own):
         return np.zeros(0, np.uint64)
@@ -61,7 +73,17 @@ def order_minhash(own: np.ndarray, sketches: int, picks: int, sample: int) -> np
         chosen = own[np.sort(np.argpartition(ranks, picks, axis=1)[:, :picks], axis=1)]
     else:
         chosen = np.broadcast_to(own, (sketches, len(own)))
-    for column in chosen.T:
+    keys = _in_order(keys, chosen.T)
+    if FEW[0] <= len(own) <= FEW[1]:
+        keys = np.append(keys, _in_order(np.zeros(1, np.uint64), own[:, None]))
+        if len(own) > FEW[0]:
+            keys = np.append(keys, _in_order(np.zeros(len(own), np.uint64), np.stack([np.delete(own, i) for i in range(len(own))], axis=1)))
+    return keys
+
+
+def _in_order(keys: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    """Hashes that continue ``keys`` by one shingle from each of the ``columns``."""
+    for column in columns:
         keys = mix(keys * np.uint64(0x9E3779B97F4A7C15) + column)
     return keys
 
@@ -185,7 +207,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     columns are ignored.
 
     A pair at the threshold shares a sketch with a probability of about ``threshold ** picks``, so
-    with the defaults one in ten million such pairs has no sketch in common.
+    with the defaults at most a few in a million such pairs have no sketch in common.
     """
     folder = checkpoint_dir(docs.sparkSession)
     rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.coalesce(F.col(text).cast("string"), F.lit("")).alias("text"))
@@ -209,23 +231,48 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         right = rows.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")).join(pairs.select("b"), "b", "left_semi")
         return left.join(right, "b").select("a", "b", "text_a", "text_b").mapInArrow(_align(size, threshold), "a long, b long").checkpoint()
 
-    def apart(roots: DataFrame) -> tuple[DataFrame, int]:
-        """Pairs of different groups that may reach the threshold, among members of mixed buckets, and the shingles of these."""
+    def searched(roots: DataFrame) -> tuple[DataFrame, int]:
+        """The rarest shingles of members of mixed buckets, by which those that may reach the threshold meet.
+
+        Every row also has what rules out most other pairs: how many shingles follow, how many only this
+        text has, and a bitmap of the others.
+        """
         placed = members.join(roots, "doc_id")
         mixed = placed.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("key")
-        open_ = stored(placed.join(mixed, "key").select("doc_id", "root").distinct())
+        open_ = stored(placed.join(mixed, "key").select("doc_id").distinct())
         parts = stored(rows.join(open_, "doc_id", "left_semi").mapInArrow(_parts(size), "doc_id long, n long, shingle long"))
         held = parts.groupBy("shingle").agg(F.count("*").alias("of")).where("of > 1")
+        bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.shiftright("shingle", 8), F.lit(64)).cast("int"))
+        bits = [F.bit_xor(F.when(F.pmod("shingle", F.lit(len(BITS))) == i, bit).otherwise(0)).alias(b) for i, b in enumerate(BITS)]
         # Shingles of one text alone come first in its order; only their number matters.
-        ordered = parts.join(held, "shingle").groupBy("doc_id", "n").agg(F.array_sort(F.collect_set(F.struct("of", "shingle"))).alias("common"))
-        placed = ordered.select("doc_id", "n", F.posexplode("common").alias("at", "part"), (F.col("n") - F.size("common")).alias("alone"))
-        early = placed.select("doc_id", "n", "part.shingle", (F.col("n") - F.col("alone") - F.col("at")).alias("left")).where(
-            F.col("left") >= threshold * F.col("n") - 1e-9)
-        early = stored(early.join(open_, "doc_id"))
-        one, other = (early.select("shingle", *[F.col(c).alias(f"{c}_{end}") for c in ("doc_id", "root", "n", "left")]) for end in "ab")
-        enough = F.least("left_a", "left_b") >= threshold / (1 + threshold) * (F.col("n_a") + F.col("n_b")) - 1e-9
-        pairs = one.join(other, "shingle").where("doc_id_a < doc_id_b and root_a != root_b").where(enough)
-        return pairs.select(F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b"), "root_a", "root_b").distinct(), parts.count()
+        ordered = parts.join(held, "shingle").groupBy("doc_id", "n").agg(
+            F.array_sort(F.collect_set(F.struct("of", "shingle"))).alias("common"), *bits)
+        placed = ordered.select("*", F.posexplode("common").alias("at", "part"), (F.col("n") - F.size("common")).alias("alone"))
+        early = placed.select("part.shingle", "doc_id", "n", "alone", (F.size("common") - F.col("at")).alias("left"), *BITS)
+        return stored(early.where(F.col("left") >= threshold * F.col("n") - 1e-9)), parts.count()
+
+    def alike(a: str, b: str) -> Column:
+        """May two texts reach the threshold?  Every differing bit takes a shingle that only one of them has."""
+        of = lambda c: (F.col(f"{a}.{c}"), F.col(f"{b}.{c}"))
+        enough = F.least(*of("left")) >= threshold / (1 + threshold) * sum(of("n")) - 1e-9
+        differ = sum((F.bit_count(x.bitwiseXOR(y)) for x, y in map(of, BITS)), sum(of("alone")))
+        return enough & (differ <= (1 - threshold) / (1 + threshold) * sum(of("n")) + 1e-9)
+
+    def drawn(early: DataFrame, number: int) -> DataFrame:
+        """(a, b, root_a, root_b): for each member one of another group that may be near it, drawn anew in each round."""
+        member = F.struct(F.xxhash64("doc_id", "shingle", F.lit(number)).alias("draw"), *early.columns)
+        ends = early.groupBy("shingle").agg(F.min(member).alias("low"), F.max(member).alias("high"),
+                                            F.min("root").alias("first"), F.max("root").alias("last")).where("first < last")
+        other = F.when(F.col("low.root") != F.col("own.root"), F.col("low")).when(F.col("high.root") != F.col("own.root"), F.col("high"))
+        met = early.select("shingle", F.struct(*early.columns).alias("own")).join(ends, "shingle").select("own", other.alias("other"))
+        one = met.where(alike("own", "other")).groupBy("own.doc_id", "own.root").agg(
+            F.min(F.struct("other.draw", "other.doc_id", "other.root")).alias("other"))
+        return one.select(F.col("other.doc_id").alias("a"), F.col("doc_id").alias("b"), F.col("other.root").alias("root_a"), F.col("root").alias("root_b"))
+
+    def apart(early: DataFrame) -> DataFrame:
+        """(a, b, root_a, root_b): all pairs of different groups that may reach the threshold."""
+        pairs = early.alias("a").join(early.alias("b"), "shingle").where("a.doc_id < b.doc_id and a.root != b.root").where(alike("a", "b"))
+        return pairs.select(*[F.col(f"{end}.{c}").alias(name.format(end)) for c, name in (("doc_id", "{}"), ("root", "root_{}")) for end in "ab"]).distinct()
 
     def compared(pairs: DataFrame, total: int) -> DataFrame:
         """Links between groups.  Texts are dealt into blocks, and go once to each pair of blocks that has pairs of them."""
@@ -245,7 +292,18 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     firsts = members.groupBy("key").agg(F.min("doc_id").alias("a"))
     links = aligned(members.join(firsts, "key").groupBy(F.col("doc_id").alias("b")).agg(F.min("a").alias("a")).where("a < b"))
     roots = united(members.select("doc_id", F.col("doc_id").alias("root")).distinct(), links)
-    roots = united(roots, compared(*apart(roots)))
+    early, total = searched(roots)
+    most = 0
+    for number in count():
+        pairs = stored(drawn(early.join(roots, "doc_id"), number))
+        links = aligned(pairs.select("a", "b")).join(pairs, ["a", "b"]).select(F.col("root_a").alias("a"), F.col("root_b").alias("b")).checkpoint()
+        found = links.count()
+        if found:
+            roots = united(roots, links)
+        most = max(most, found)
+        if found <= most * WORTH:
+            break
+    roots = united(roots, compared(apart(early.join(roots, "doc_id")), total))
     classes = copies.join(roots, F.col("first") == F.col("doc_id"), "left").select("digest", F.coalesce("root", "first").alias("class_id"))
     return sketched.select("doc_id", "digest").join(classes, "digest").select(
         "doc_id", F.when(F.col("doc_id").isNotNull(), F.col("class_id")).alias("class_id"))

@@ -6,8 +6,9 @@ import random
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
-from playmart.llm.near_duplicates import groups_of, near_duplicates, shingles, similarity
+from playmart.llm.near_duplicates import groups_of, near_duplicates, order_minhash, shingles, similarity
 from playmart.llm.text_arrays import Texts
 
 
@@ -110,3 +111,21 @@ def test_partners_among_texts_of_one_template(spark):
     docs = spark.createDataFrame([(order[i], t) for i, t in enumerate(texts)], "doc_id long, text string")
     got = {r.doc_id: r.class_id for r in near_duplicates(docs).collect()}
     assert got == {order[i]: min(order[i], order[i ^ 1]) for i in range(len(texts))}
+
+
+@pytest.mark.parametrize("words, pairs", [(8, 20_000), (13, 20_000), (60, 3000), (1000, 300), (4000, 60)])
+def test_pairs_at_the_threshold_share_a_sketch(words, pairs):
+    """Made-up texts and their copies, edited until they are barely near duplicates."""
+    rng, found, near = np.random.default_rng(words), 0, 0
+    for _ in range(pairs):
+        own = rng.integers(1, 2**63, words - 4, dtype=np.uint64)
+        edits = max(1, int(len(own) * (0.11 if words > 13 else 0.25)))
+        new = rng.integers(1, 2**63, edits, dtype=np.uint64)
+        copy = np.append(own, new)
+        if words > 13:
+            copy = own.copy()
+            copy[rng.choice(len(own), edits, replace=False)] = new
+        if similarity(own, copy, 0.8) >= 0.8:
+            near += 1
+            found += bool(np.intersect1d(order_minhash(own, 32, 4, 256), order_minhash(copy, 32, 4, 256)).size)
+    assert near == pairs and found >= near - 1
