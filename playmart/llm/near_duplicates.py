@@ -32,7 +32,7 @@ from playmart.sources.tables import table_path
 
 _ODD = np.random.Generator(np.random.PCG64(7)).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
-#: Rounds end once one finds no more than this part of the links that the best one found.
+#: Rounds end once one draws or links no more than this part of the pairs that the largest one drew.
 WORTH = 0.1
 #: Words of the bitmap that sums up a text's shingles.
 BITS = [f"bits{i}" for i in range(16)]
@@ -296,11 +296,12 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     most = 0
     for number in count():
         pairs = stored(drawn(early.join(roots, "doc_id"), number))
+        most = max(most, tried := pairs.count())
+        if tried <= most * WORTH:
+            break
         links = aligned(pairs.select("a", "b")).join(pairs, ["a", "b"]).select(F.col("root_a").alias("a"), F.col("root_b").alias("b")).checkpoint()
-        found = links.count()
-        if found:
+        if (found := links.count()):
             roots = united(roots, links)
-        most = max(most, found)
         if found <= most * WORTH:
             break
     roots = united(roots, compared(apart(early.join(roots, "doc_id")), total))
