@@ -100,12 +100,12 @@ def mix_sources(docs: DataFrame, doc_id: str = "doc_id", source: str = "source",
               .withColumn("before", F.sum("size").over(order) - F.col("size"))
               .select(F.col("source").alias("mix_source"), F.col("block").alias("mix_block"),
                       (F.col("full") + F.when(F.col("before") < F.floor("rest"), 1).otherwise(0)).alias("passes")).where("passes > 0"))
-    rows = docs.drop("mix_pass", "mix_order").withColumn("mix_block", block)
-    rows = rows.join(passes.withColumnRenamed("mix_block", "of_block"),
-                     F.col(source).eqNullSafe(F.col("mix_source")) & (F.col("mix_block") == F.col("of_block")))
-    return (rows.withColumn("mix_pass", F.explode(F.sequence(F.lit(0), F.col("passes") - 1)))
-            .withColumn("mix_order", F.xxhash64(place(F.col("mix_pass"), F.col("mix_block")), F.col(source)))
-            .drop("mix_source", "of_block", "mix_block", "passes"))
+    # The given columns travel in a struct, so their names can't clash with those used here.
+    given = docs.drop("mix_pass", "mix_order")
+    rows = given.select(F.struct("*").alias("row"), F.col(source).alias("source"), block.alias("block"))
+    rows = rows.join(passes, F.col("source").eqNullSafe(F.col("mix_source")) & (F.col("block") == F.col("mix_block")))
+    dealt = rows.withColumn("mix_pass", F.explode(F.sequence(F.lit(0), F.col("passes") - 1)))
+    return dealt.select("row.*", "mix_pass", F.xxhash64(place(F.col("mix_pass"), F.col("block")), F.col("source")).alias("mix_order"))
 
 
 def mixed_documents(spark: SparkSession, source_dir: str) -> DataFrame:

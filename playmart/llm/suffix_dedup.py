@@ -64,10 +64,10 @@ def _runs(texts: Texts, depth: int, digit: int) -> Iterator[tuple[int, np.ndarra
 
 
 class _Block:
-    """Documents of one block in the order of their ids, and what is known of their suffixes so far."""
+    """Documents of one block in the order of their ids and texts, and what is known of their suffixes so far."""
 
     def __init__(self, table: pa.Table, depth: int, digit: int, bits: int):
-        self.table = table.sort_by("doc_id")
+        self.table = table.sort_by([("doc_id", "ascending"), ("text", "ascending")])
         self.texts = Texts.of(self.table["text"])
         self.ids = self.table["doc_id"].combine_chunks().fill_null(np.iinfo(np.int64).max).to_numpy(zero_copy_only=False)
         self.depth, self.digit, self.bits = depth, digit, bits

@@ -56,5 +56,15 @@ def test_mix_fills_every_budget(docs):
     assert mixed.select("doc_id", "mix_pass").distinct().count() == mixed.count()
 
 
+def test_columns_named_like_those_inside(docs):
+    names = ["passes", "row", "block", "of_block", "mix_source", "mix_block", "own", "n_tokens", "a`b"]
+    odd = docs.select("*", *[F.lit(n).alias(n) for n in names])
+    mixed = mix_sources(odd, blocks=16)
+    assert mixed.columns == [c for c in odd.columns if c != "mix_pass"] + ["mix_pass", "mix_order"]
+    assert mixed.select("doc_id", "mix_pass", "mix_order").exceptAll(mix_sources(docs, blocks=16).select("doc_id", "mix_pass", "mix_order")).isEmpty()
+    assert [r.asDict() for r in mixed.select("passes", "row", "`a``b`").distinct().collect()] == [
+        {"passes": "passes", "row": "row", "a`b": "a`b"}]
+
+
 def test_empty_table(docs):
     assert mix_sources(docs.where("false")).count() == 0

@@ -34,5 +34,19 @@ def test_same_as_plain_search(spark, seed, depth, digit, block_bytes):
     assert len(got) == len(rows)
 
 
+def test_rows_with_the_same_id(spark):
+    """Such rows leave each other whole, in whatever order the stages see them."""
+    rows = [(doc_id % 9, text) for doc_id, text in invented_documents(4)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(7)
+    got = remove_repeated_bytes(docs, depth=12, digit=5, block_bytes=1500).collect()
+    want = []
+    for doc_id, text in rows:
+        data = (text or "").encode()
+        seen = {t[i:i + 12] for d, t in ((d, (t or "").encode()) for d, t in rows if d < doc_id) for i in range(len(t) - 11)}
+        gone = {i + j for i in range(len(data) - 11) if data[i:i + 12] in seen for j in range(12)}
+        want.append((doc_id, len(data), len(gone), bytes(b for i, b in enumerate(data) if i not in gone)))
+    assert sorted((r.doc_id, r.n_bytes, r.n_removed, bytes(r.content)) for r in got) == sorted(want)
+
+
 def test_empty_table(spark):
     assert remove_repeated_bytes(spark.createDataFrame([], "doc_id long, text string")).count() == 0
