@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playmart.catalogue import Catalogue
 from playmart.operators.links import GENRE, PLATFORM, TAG
-from playmart.plans import (analyses, history, ingest, integrity, landing, learning, loading, marts, similarity, sketches,
+from playmart.plans import (analyses, checks, history, ingest, integrity, landing, learning, loading, marts, similarity, sketches,
                             staging, tag_graph, warehouse)
 from playmart.sources import paged_api
 from playmart.sources.tables import Warehouse, table_path
@@ -103,8 +103,7 @@ def bridge_games_tags(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def report_games(spark: SparkSession, source_dir: str) -> DataFrame:
     c = Catalogue(spark, source_dir)
-    df = marts.report_games(marts.fact_games(c.stg_games), marts.dim_games(c.stg_games), c.bridges(), c.dims())
-    return _store(spark, source_dir, "marts", "report_games", df)
+    return _store(spark, source_dir, "marts", "report_games", marts.report_from_staging(c.stg_games, c.dims()))
 
 
 def analysis_games_by_genre(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -235,8 +234,9 @@ def page_fetch_quality(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def quarantine_bad_records(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stores the records that load and, in the quarantine table, the fields that can't; returns the latter."""
-    passed, bad = landing.quarantine_bad_records(_pages(spark, source_dir))
-    _store(spark, source_dir, "landing", "valid_game_records", passed.select("fetch_id", "position", "game_id", "record"))
+    checked = _store(spark, source_dir, "landing", "checked_game_records", landing.checked_records(_pages(spark, source_dir)))
+    passed, bad = landing.quarantine_bad_records(checked)
+    _store(spark, source_dir, "landing", "valid_game_records", passed)
     return _store(spark, source_dir, "landing", "quarantine_game_records", bad)
 
 
@@ -248,6 +248,10 @@ def game_version_history(spark: SparkSession, source_dir: str) -> DataFrame:
     return _store(spark, source_dir, "marts", "game_version_history", landing.game_version_history(_pages(spark, source_dir)))
 
 
+def trending_games(spark: SparkSession, source_dir: str) -> DataFrame:
+    return landing.trending_games(_pages(spark, source_dir))
+
+
 def landing_feed_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     c = Catalogue(spark, source_dir)
     return landing.landing_feed_reconciliation(c.raw_games, c.table("game_pages"))
@@ -408,6 +412,21 @@ def tag_name_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
     return integrity.tag_name_conflicts(Catalogue(spark, source_dir).table("raw_tags"))
 
 
+def check_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Builds dimensions, fact and bridges as candidates, tests them, and stores the rows that fail beside the report."""
+    c, wh = Catalogue(spark, source_dir), Warehouse.for_source(spark, source_dir)
+    models = {"dim_games": marts.dim_games(c.stg_games), "fact_games": marts.fact_games(c.stg_games)}
+    models |= {f"dim_{k}s": d for k, d in c.dims().items()} | {f"bridge_games_{k}s": b for k, b in c.bridges().items()}
+    return checks.check_models(warehouse.write_layer(wh, "candidate", models), wh)
+
+
+def merge_duplicate_games(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stores the catalogue with duplicates merged, and which game each one was merged into."""
+    c, wh = Catalogue(spark, source_dir), Warehouse.for_source(spark, source_dir)
+    kept = wh.write(integrity.kept_games(c.raw_games), "marts", "merged_game_ids")
+    return wh.write(integrity.merge_duplicate_games(c.raw_games, kept, c.dims()), "marts", "merged_games")
+
+
 # ---- tag graph and sketches -----------------------------------------------------------
 
 def _tag_links(c: Catalogue) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from playmart.functions.json import element_id, id_path_schema, json_array
 
@@ -44,6 +44,16 @@ def link_elements(games: DataFrame, kind: LinkKind, carry: list[str]) -> DataFra
         *carry, element_id(F.col("_e"), list(kind.path)).alias(kind.id_col))
 
 
+def all_link_elements(games: DataFrame, carry: list[str | Column]) -> DataFrame:
+    """The carried columns, kind and id of every element of all four arrays, read in one pass over the games."""
+    def elements(kind: LinkKind) -> Column:
+        one = lambda e: F.struct(F.lit(kind.name).alias("kind"), element_id(e, list(kind.path)).alias("id"))
+        return F.transform(F.coalesce(json_array(kind.array_col, kind.element_schema()), F.array()), one)
+
+    found = games.select(*carry, F.explode(F.concat(*map(elements, KINDS.values()))).alias("_e"))
+    return found.select("*", "_e.kind", "_e.id").drop("_e")
+
+
 def known_links(games: DataFrame, kind: LinkKind, lookup: DataFrame, carry: list[str]) -> DataFrame:
     """Elements whose id the lookup knows (unknown and missing ids drop out)."""
     ids = lookup.select(kind.id_col)

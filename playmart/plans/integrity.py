@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, functions as F, types as T
+from pyspark.sql import Column, DataFrame, functions as F, types as T
 
 from playmart.functions.text import normalized_name
-from playmart.operators.links import GENRE, KINDS, PLATFORM, STORE, TAG, link_elements
+from playmart.operators.links import GENRE, KINDS, PLATFORM, STORE, TAG, all_link_elements, link_elements
 
 
 def orphan_links(raw_games: DataFrame, lookups: dict[str, DataFrame]) -> DataFrame:
@@ -57,3 +57,36 @@ def duplicate_game_names(raw_games: DataFrame) -> DataFrame:
 def tag_name_conflicts(raw_tags: DataFrame) -> DataFrame:
     """Tag names held by several tag ids once case, spacing and Unicode forms are normalised."""
     return name_collisions(raw_tags, "tag_id", "tag_count", "first_tag_id")
+
+
+def kept_games(raw_games: DataFrame) -> DataFrame:
+    """(game_id, kept_id): the smallest id among the games with the same normal form of the name and release date.
+
+    A game without a name or a date is kept as it is.
+    """
+    named = raw_games.select("game_id", "released", normalized_name("name").alias("form"))
+    known = F.col("form").isNotNull() & F.col("released").isNotNull()
+    sets = named.where(known).groupBy("form", "released").agg(F.collect_list("game_id").alias("ids"))
+    merged = sets.select(F.explode("ids").alias("game_id"), F.array_min("ids").alias("kept_id"))
+    return merged.unionByName(named.where(~known).select("game_id", F.col("game_id").alias("kept_id")))
+
+
+def merge_duplicate_games(raw_games: DataFrame, kept: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
+    """One record for each id that :func:`kept_games` keeps, with its set's newest values and all known links.
+
+    Each column has the value of the game updated last among those that have one; no update time
+    counts as the earliest, and of equal times the smallest id wins.
+    """
+    def newest(name: str) -> Column:
+        order = F.struct(F.col("updated_at").isNotNull(), "updated_at", -F.col("game_id"))
+        return F.max_by(name, F.when(F.col(name).isNotNull(), order)).alias(name)
+
+    values = ["name", "slug", "released", "rating", "ratings_count", "metacritic"]
+    games = raw_games.join(kept, "game_id").groupBy("kept_id").agg(
+        F.sort_array(F.collect_list("game_id")).alias("merged_ids"), *map(newest, values))
+    known = reduce(DataFrame.unionByName, [dims[k].select(F.lit(k).alias("kind"), F.col(kind.id_col).alias("id")) for k, kind in KINDS.items()])
+    linked = all_link_elements(raw_games, ["game_id"]).join(known, ["kind", "id"]).join(kept, "game_id")
+    links = linked.groupBy("kept_id").agg(*[
+        F.sort_array(F.collect_set(F.when(F.col("kind") == k, F.col("id")))).alias(kind.id_col + "s") for k, kind in KINDS.items()])
+    ids = [F.coalesce(kind.id_col + "s", F.array().cast("array<bigint>")).alias(kind.id_col + "s") for kind in (GENRE, PLATFORM, STORE, TAG)]
+    return games.join(links, "kept_id", "left").select(F.col("kept_id").alias("game_id"), "merged_ids", *values, *ids)

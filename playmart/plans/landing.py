@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window, functions as F, types as T
 
 from playmart.operators.records import (DECIMAL_FIELDS, flatten_game_record, parse_game_records, strict_date,
-                                        strict_timestamp, json_number, field_failures, record_keys)
+                                        strict_long, strict_timestamp, json_number, field_failures, record_keys)
+from playmart.operators.ranking import top_ranked
 from playmart.schemas import EXPECTED_GAME_FIELDS
 from playmart.sources.pages import (distinct_landings, parse_envelopes, run_summary, scan_runs,
                                     unnest_records, usable_pages)
@@ -118,29 +119,34 @@ def page_fetch_quality(game_pages: DataFrame) -> DataFrame:
         "error_pages", "malformed_pages", "no_results_pages", "empty_pages", F.col("records").cast(T.LongType()))
 
 
-def quarantine_bad_records(game_pages: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Splits landed records into those that load and the fields that cannot.
+def checked_records(game_pages: DataFrame) -> DataFrame:
+    """Every landed record with ``fails``: the names of its fields that the landing table can't hold.
 
-    Returns ``(passed, quarantined)``: passed records have no failing field;
-    quarantined holds one row per failing (fetch_id, position, field) with the
-    field's JSON text.  ``id`` fails when absent, null or not an integer.
+    ``id`` fails when absent, null or not an integer.
     """
     recs = page_records(game_pages)
     # A number sent as a string reads like a number, so the JSON kind decides.
     quoted = lambda name: F.to_json(F.try_variant_get(F.try_parse_json("record"), f"$.{name}", "variant")).startswith('"')
     fails = F.concat(F.when(F.col("game_id").isNull(), F.array(F.lit("id"))).otherwise(F.array().cast("array<string>")),
                      field_failures(F.col("r")), F.filter(F.array(*[F.when(quoted(n), F.lit(n)) for n in DECIMAL_FIELDS]), lambda n: n.isNotNull()))
-    fails = F.array_distinct(fails)
-    flagged = recs.withColumn("fails", fails)
-    passed = flagged.where(F.size("fails") == 0).drop("fails")
-    bad = flagged.select("fetch_id", "position", "game_id", "record", F.explode("fails").alias("field"))
+    return recs.select("fetch_id", "position", "game_id", "record", F.array_distinct(fails).alias("fails"))
+
+
+def quarantine_bad_records(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Splits :func:`checked_records` into those that load and the fields that cannot.
+
+    Returns ``(passed, quarantined)``: passed records have no failing field;
+    quarantined holds one row per failing (fetch_id, position, field) with the
+    field's JSON text.
+    """
+    passed = checked.where(F.size("fails") == 0).drop("fails")
+    bad = checked.where(F.size("fails") > 0).select("fetch_id", "position", "game_id", "record", F.explode("fails").alias("field"))
     # The failing value's own JSON text (quotes kept); NULL when the field is absent.
     doc = F.try_parse_json("record")
     value = F.lit(None).cast(T.StringType())
     for name in ("id", "released", "updated", "rating", "rating_top", "metacritic", "playtime"):
         value = F.when(F.col("field") == name, F.to_json(F.try_variant_get(doc, f"$.{name}", "variant"))).otherwise(value)
-    quarantined = bad.select("fetch_id", "position", "field", "game_id", value.alias("value"))
-    return passed, quarantined
+    return passed, bad.select("fetch_id", "position", "field", "game_id", value.alias("value"))
 
 
 def late_runs(game_pages: DataFrame, min_days: int = 7) -> DataFrame:
@@ -167,6 +173,23 @@ def game_version_history(game_pages: DataFrame) -> DataFrame:
     ).select("game_id", "valid_from", "valid_to", F.col("valid_to").isNull().alias("is_current"), "name", "rating")
 
 
+def trending_games(game_pages: DataFrame, top: int = 10) -> DataFrame:
+    """The games that most players added to their libraries in each month, with ties at the boundary kept.
+
+    A month's gain is the count in its latest version of the game minus that of the game's latest
+    version in an earlier month; versions without an integer count are passed over.
+    """
+    recs = page_records(game_pages).where(F.col("game_id").isNotNull() & F.col("updated").isNotNull())
+    order = F.struct("fetched_at", "fetch_id", "position")
+    version = F.struct(strict_long("record", "added").alias("added"), F.col("r.name").alias("name"))
+    kept = recs.groupBy("game_id", "updated").agg(F.max_by(version, order).alias("v")).where("v.added is not null")
+    month = F.trunc("updated", "month").alias("month")
+    monthly = kept.groupBy("game_id", month).agg(F.max_by("v", "updated").alias("v"))
+    before = F.lag("v.added").over(Window.partitionBy("game_id").orderBy("month"))
+    gains = monthly.withColumn("gain", F.col("v.added") - before).where("gain > 0")
+    return top_ranked(gains, ["month"], "gain", "month_rank", top).select("month", "game_id", "v.name", "v.added", "gain", "month_rank")
+
+
 def landing_feed_reconciliation(raw_games: DataFrame, game_pages: DataFrame) -> DataFrame:
     """Classifies every game id of the landing table or the feed by which side is newer."""
     feed = latest_game_versions(game_pages).select("game_id", F.col("updated_at").alias("feed_updated"), F.lit(True).alias("_in_feed"))

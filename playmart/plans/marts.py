@@ -7,10 +7,12 @@ dimension on ``game_id`` while saving a shuffle join of the two largest inputs.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, functions as F
 
 from playmart.functions.keys import surrogate_key
-from playmart.operators.links import GENRE, PLATFORM, STORE, TAG, LinkKind, known_links
+from playmart.operators.links import GENRE, KINDS, PLATFORM, STORE, TAG, LinkKind, all_link_elements, known_links
 
 
 def dim_games(stg_games: DataFrame) -> DataFrame:
@@ -80,19 +82,31 @@ def report_games(fact: DataFrame, games: DataFrame, bridges: dict[str, DataFrame
     """Each game's measures and attributes times every combination of its link names.
 
     A kind with no links contributes one NULL, so a game yields the product of
-    its four link counts, each at least 1.  Each bridge is resolved to names
-    first (a join with a small lookup); the chain of left joins then runs on
-    ``game_key`` alone, so Spark shuffles every input once and reuses that
-    partitioning for every later join.  Tags, the widest kind, join last.
+    its four link counts, each at least 1.
+    """
+    links = [bridges[k].select("game_key", F.lit(k).alias("kind"), F.col(kind.id_col).alias("id")) for k, kind in KINDS.items()]
+    return _every_combination(fact.join(games, "game_key"), reduce(DataFrame.unionByName, links), dims)
+
+
+def report_from_staging(stg_games: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
+    """The report of :func:`report_games` without stored bridges: all four arrays are read in one pass."""
+    key = surrogate_key("game_id").alias("game_key")
+    games = stg_games.select(key, *FACT_MEASURES, "game_id", F.col("name").alias("game_name"), F.col("slug").alias("game_slug"),
+                             "released", "updated_at")
+    return _every_combination(games, all_link_elements(stg_games, [key]), dims)
+
+
+def _every_combination(games: DataFrame, links: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
+    """Collects the names that each game is linked to, a few dozen at most, and multiplies them out in place.
+
+    Games and links meet in one join by ``game_key``; the widest kind, tags, is multiplied last.
     """
-    base = fact.join(games, on="game_key", how="inner")
-    named = {
-        "platform": bridges["platform"].join(dims["platform"], "platform_id").select("game_key", "platform_name"),
-        "genre": bridges["genre"].join(dims["genre"], "genre_id").select("game_key", "genre_name"),
-        "store": bridges["store"].join(dims["store"], "store_id").select("game_key", "store_name", "domain"),
-        "tag": bridges["tag"].join(dims["tag"], "tag_id").select("game_key", "tag_name"),
-    }
-    out = base
+    names = [dims[k].select(F.lit(k).alias("kind"), F.col(kind.id_col).alias("id"), F.col(f"{k}_name").alias("name"),
+                            (F.col("domain") if k == "store" else F.lit(None).cast("string")).alias("domain")) for k, kind in KINDS.items()]
+    named = links.join(reduce(DataFrame.unionByName, names), ["kind", "id"])
+    held = named.groupBy("game_key").agg(*[
+        F.collect_list(F.when(F.col("kind") == k, F.struct("name", "domain"))).alias(k) for k in KINDS])
+    out = games.join(held, "game_key", "left")
     for k in ("platform", "genre", "store", "tag"):
-        out = out.join(named[k], on="game_key", how="left")
-    return out.select(*REPORT_COLUMNS)
+        out = out.withColumn(k, F.explode_outer(k)).withColumn(f"{k}_name", F.col(f"{k}.name"))
+    return out.withColumn("domain", F.col("store.domain")).select(*REPORT_COLUMNS)

@@ -50,3 +50,9 @@ def test_warehouse_models_have_clean_plans(spark):
               "report_games": marts.report_games(fact, games, bridges, dims)}
     for name, df in models.items():
         assert_clean(df, name)
+
+
+def test_report_reads_the_games_twice_at_most(spark):
+    c = Catalogue(spark, data_dir("odd"))
+    plan = plan_text(marts.report_from_staging(c.stg_games, c.dims()))
+    assert 1 <= plan.count("raw_games.parquet") <= 2

@@ -127,7 +127,7 @@ def expected_failures():
 
 
 def test_quarantine_matches_python(spark):
-    passed, bad = landing.quarantine_bad_records(pages_df(spark))
+    passed, bad = landing.quarantine_bad_records(landing.checked_records(pages_df(spark)))
     got = {(r.position, r.field) for r in bad.collect()}
     assert got == expected_failures()
     failed_positions = {p for p, _ in got}

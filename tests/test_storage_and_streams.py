@@ -88,5 +88,5 @@ def test_second_sixty_and_quoted_numbers_fail(spark):
     page = spark.createDataFrame([(body,)], "body string").selectExpr(
         "1L fetch_id", "1L run_id", "date'2024-01-01' day", "1 page", "'u' request_url", "timestamp_ntz'2024-01-02 00:00:00' fetched_at",
         "200 status", "body").select(*schemas.GAME_PAGES.fieldNames())
-    passed, bad = landing.quarantine_bad_records(page)
+    passed, bad = landing.quarantine_bad_records(landing.checked_records(page))
     assert [r.game_id for r in passed.collect()] == [2] and [(r.game_id, r.field, r.value) for r in bad.collect()] == [(1, "rating", '"4.5"')]
