@@ -113,6 +113,18 @@ def similarity(a: np.ndarray, b: np.ndarray, threshold: float) -> float:
     return len(path) / (len(a) + len(b) - len(path))
 
 
+def stored(table: DataFrame) -> DataFrame:
+    """The table, written to the shared folder and read back.
+
+    Its size is then known and its small files are read together.  So Spark sends a small table to the
+    others instead of shuffling them, and a round costs few tasks and files.
+    """
+    spark = table.sparkSession
+    path = f"{checkpoint_dir(spark)}/near-duplicates-{uuid.uuid4().hex}"
+    table.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def groups_of(links: DataFrame) -> DataFrame:
     """(node, root) for every node of ``links`` (a, b): the smallest node that it is connected to.
 
@@ -120,7 +132,7 @@ def groups_of(links: DataFrame) -> DataFrame:
     turn, until nothing moves.  Links stay in the shared folder; only their count and a checksum
     reach the driver.
     """
-    edges = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a != b").distinct().checkpoint()
+    edges = stored(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a != b").distinct())
     state = None
     while True:
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
@@ -128,7 +140,7 @@ def groups_of(links: DataFrame) -> DataFrame:
         hung = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("root").alias("b")).where("a != b").distinct()
         least = hung.groupBy("a").agg(F.min("b").alias("root"))
         small = hung.join(least, "a").select(F.explode(F.array(F.struct("a", F.col("root").alias("b")), F.struct(F.col("b").alias("a"), F.col("root").alias("b")))).alias("e"))
-        edges = small.select("e.a", "e.b").where("a != b").distinct().checkpoint()
+        edges = stored(small.select("e.a", "e.b").where("a != b").distinct())
         now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if now == state:
             return edges.groupBy("a").agg(F.min("b").alias("root")).select(F.col("a").alias("node"), "root").unionByName(
@@ -209,7 +221,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     A pair at the threshold shares a sketch with a probability of about ``threshold ** picks``, so
     with the defaults at most a few in a million such pairs have no sketch in common.
     """
-    folder = checkpoint_dir(docs.sparkSession)
+    checkpoint_dir(docs.sparkSession)
     rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.coalesce(F.col(text).cast("string"), F.lit("")).alias("text"))
     sketched = rows.withColumn("digest", F.md5(F.col("text").cast("binary"))).mapInArrow(
         _sketch(size, sketches, picks, sample), "doc_id long, digest string, keys array<long>").checkpoint()
@@ -219,17 +231,11 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     shared = members.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
     members = members.join(shared, "key").checkpoint()
 
-    def stored(table: DataFrame) -> DataFrame:
-        # Stored pairs have a known size: while they are small, Spark sends them to the texts, not all texts through a shuffle.
-        path = f"{folder}/pairs-{uuid.uuid4().hex}"
-        table.write.parquet(path)
-        return docs.sparkSession.read.parquet(path)
-
     def aligned(pairs: DataFrame) -> DataFrame:
         pairs = stored(pairs)
         left = pairs.join(rows.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
         right = rows.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")).join(pairs.select("b"), "b", "left_semi")
-        return left.join(right, "b").select("a", "b", "text_a", "text_b").mapInArrow(_align(size, threshold), "a long, b long").checkpoint()
+        return stored(left.join(right, "b").select("a", "b", "text_a", "text_b").mapInArrow(_align(size, threshold), "a long, b long"))
 
     def searched(roots: DataFrame) -> tuple[DataFrame, int]:
         """The rarest shingles of members of mixed buckets, by which those that may reach the threshold meet.
@@ -281,12 +287,12 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         pairs = stored(pairs.withColumn("cell", F.least(block("a"), block("b")) * blocks + F.greatest(block("a"), block("b"))))
         wanted = pairs.select("cell", F.explode(F.array("a", "b")).alias("doc_id")).distinct()
         texts = rows.join(stored(wanted), "doc_id").select("cell", "doc_id", "text")
-        return texts.groupBy("cell").cogroup(pairs.groupBy("cell")).applyInArrow(_compare(size, threshold), "a long, b long").checkpoint()
+        return stored(texts.groupBy("cell").cogroup(pairs.groupBy("cell")).applyInArrow(_compare(size, threshold), "a long, b long"))
 
     def united(roots: DataFrame, links: DataFrame) -> DataFrame:
         """``roots`` after joining the groups that ``links`` connect."""
         moved = groups_of(links).select(F.col("node").alias("root"), F.col("root").alias("moved"))
-        return roots.join(moved, "root", "left").select("doc_id", F.coalesce("moved", "root").alias("root")).checkpoint()
+        return stored(roots.join(moved, "root", "left").select("doc_id", F.coalesce("moved", "root").alias("root")))
 
     # First one link for each document, then those whose ends are still apart.
     firsts = members.groupBy("key").agg(F.min("doc_id").alias("a"))
@@ -299,7 +305,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         most = max(most, tried := pairs.count())
         if tried <= most * WORTH:
             break
-        links = aligned(pairs.select("a", "b")).join(pairs, ["a", "b"]).select(F.col("root_a").alias("a"), F.col("root_b").alias("b")).checkpoint()
+        links = stored(aligned(pairs.select("a", "b")).join(pairs, ["a", "b"]).select(F.col("root_a").alias("a"), F.col("root_b").alias("b")))
         if (found := links.count()):
             roots = united(roots, links)
         if found <= most * WORTH:
