@@ -69,11 +69,15 @@ def analysis_games_tags_popularity(tag_links: DataFrame, tags: DataFrame) -> Dat
 
 
 def analysis_top_games_by_platform(platform_links: DataFrame, platforms: DataFrame) -> DataFrame:
-    """Every rated game ranked by rating within its platform; ties share a rank."""
+    """Every rated game ranked by rating within its platform; ties share a rank.
+
+    Rows are not sorted: the rank says it all, stored tables keep no order, and a sort by rating would
+    send the many games that share one to a single task.
+    """
     rated = platform_links.where(F.col("rating").isNotNull()).select("platform_id", "game_name", "rating")
     ranked = rank_desc(rated, ["platform_id"], "rating", "platform_rank")
     return ranked.join(platforms, "platform_id").select(
-        "platform_name", "platform_rank", "game_name", "rating").orderBy(F.col("rating").desc())
+        "platform_name", "platform_rank", "game_name", "rating")
 
 
 # ---- catalogue analyses -----------------------------------------------------------
