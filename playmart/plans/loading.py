@@ -21,7 +21,7 @@ from playmart.operators.monthly import MONTHS, create_games, merge_games, read_g
 from playmart.operators.records import clean_nulls, field_failures, landing_columns, record_keys, strict_long
 from playmart.operators.upsert import upsert
 from playmart.plans.ingest import GAME_FAILING_FIELDS, LOOKUP_COLUMNS
-from playmart.sources.pages import READ_OUTCOMES, distinct_landings, parse_envelopes, scan_runs
+from playmart.sources.pages import READ_OUTCOMES, parse_envelopes, scan_runs
 from playmart.sources.tables import Warehouse
 
 log = logging.getLogger(__name__)
@@ -67,7 +67,9 @@ def run_records(pages: DataFrame, of: Endpoint) -> DataFrame:
     fit the table).  A run without records has rows without a position.  Texts ``NaT`` and numbers
     sent as ``NaN`` are missing values.
     """
-    scanned = scan_runs(parse_envelopes(distinct_landings(pages)), cap=of.cap)
+    # copies of a landing lie in its run, so the bodies move once for both steps
+    landings = pages.repartition("run_id").dropDuplicates(["run_id", "fetch_id"])
+    scanned = scan_runs(parse_envelopes(landings), cap=of.cap)
     well = F.col("outcome").isin(*READ_OUTCOMES)
     records = scanned.select("run_id", F.col("run_first_fetched_at").alias("started"), well.alias("read_well"), "page",
                              F.posexplode_outer(F.when(well & F.col("is_read"), F.col("results"))).alias("position", "record"))
@@ -107,15 +109,14 @@ def load_endpoint(wh: Warehouse, of: Endpoint, pages: DataFrame, seed: DataFrame
     The landing table is created from ``seed`` when absent.  Only a load with records writes it.
     """
     stored = read_games(wh) if of is GAMES else wh.read("landing", of.name)
-    if stored is None:
-        seed = seed.select(*of.schema.fieldNames())
-        if of is GAMES:
-            create_games(wh, seed)
-            stored = read_games(wh)
-        else:
-            stored = wh.write(seed, "landing", of.name)
+    absent, seed = stored is None, seed.select(*of.schema.fieldNames())
+    if absent:
+        # games are many: the first load stores them together with its own
+        stored = seed if of is GAMES else wh.write(seed, "landing", of.name)
     due = _due(wh, pages, of)
     if due.isEmpty():
+        if absent and of is GAMES:
+            create_games(wh, seed)
         return None
     records = run_records(pages.join(due.select("run_id"), "run_id", "left_semi"), of).checkpoint()
     runs = records.groupBy("run_id").agg(
@@ -141,9 +142,11 @@ def load_endpoint(wh: Warehouse, of: Endpoint, pages: DataFrame, seed: DataFrame
     if not batch.isEmpty():
         rows = batch.select("row.*")
         if of is GAMES:
-            wh.write(merge_games(wh, rows), "landing", "loaded_months")
+            wh.write(merge_games(wh, rows, seed=seed if absent else None), "landing", "loaded_months")
         else:
             wh.write(upsert(stored, rows, [of.key]), "landing", of.name)
+    elif absent and of is GAMES:
+        create_games(wh, seed)
     return report
 
 

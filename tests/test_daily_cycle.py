@@ -120,6 +120,16 @@ def test_a_batch_rewrites_only_its_months(spark, tmp_path, games):
     assert merge_games(wh, games([(3, "2024-02-02")])).where("month = '2024-02-01'").first().rows_after == 1
 
 
+def test_a_first_batch_is_stored_together_with_the_seed(spark, tmp_path, games):
+    seed = games([(1, "2024-01-01"), (2, "2024-02-01"), (3, "2020-05-05"), (4, None)])
+    batch = games([(2, "2024-01-02"), (3, "2020-05-06"), (5, None)])
+    apart, together = Warehouse(spark, str(tmp_path / "apart")), Warehouse(spark, str(tmp_path / "together"))
+    create_games(apart, seed)
+    want, got = merge_games(apart, batch), merge_games(together, batch, seed=seed)
+    assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
+    assert stored(together) == stored(apart) and len(stored(together)) == 5
+
+
 def test_refresh_passes_over_late_games_and_repeats_its_report(spark, tmp_path, games):
     stamp = lambda df, t: df.withColumn("updated_at", F.lit(t).cast("timestamp_ntz"))
     first = {f"raw_{k}": v for k, v in seeds(spark).items()} | {"raw_games": stamp(games([(1, None), (2, None)]), "2024-02-02 00:00:00")}
