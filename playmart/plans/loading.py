@@ -14,7 +14,7 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, functions as F, types as T
+from pyspark.sql import Column, DataFrame, Window, functions as F, types as T
 
 from playmart import schemas
 from playmart.operators.monthly import MONTHS, create_games, merge_games, read_games
@@ -118,10 +118,12 @@ def load_endpoint(wh: Warehouse, of: Endpoint, pages: DataFrame, seed: DataFrame
         if absent and of is GAMES:
             create_games(wh, seed)
         return None
-    records = run_records(pages.join(due.select("run_id"), "run_id", "left_semi"), of).checkpoint()
+    # a run's records lie together here, so that no later join has to move them to tell whether the run succeeded
+    succeeded = F.every(F.col("read_well") & F.col("loads")).over(Window.partitionBy("run_id"))
+    records = run_records(pages.join(due.select("run_id"), "run_id", "left_semi"), of).withColumn("succeeded", succeeded).checkpoint()
     runs = records.groupBy("run_id").agg(
-        F.every(F.col("read_well") & F.col("loads")).alias("succeeded"), F.count("position").alias("n"), F.bit_or("fields").alias("fields"))
-    good = records.join(runs.where("succeeded").select("run_id"), "run_id", "left_semi").where(F.col("position").isNotNull())
+        F.every("succeeded").alias("succeeded"), F.count("position").alias("n"), F.bit_or("fields").alias("fields"))
+    good = records.where(F.col("succeeded") & F.col("position").isNotNull())
 
     run = F.struct("started", "run_id")
     in_run = ["row.updated_at"] if of is GAMES else []
