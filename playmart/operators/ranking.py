@@ -12,13 +12,15 @@ def rank_desc(df: DataFrame, group_cols: list[str], value_col: str, rank_col: st
     ties share a rank and gaps follow.  Instead of one window partition per
     group (a single task for a hot group), rows are first counted per
     (group, value) with map-side combining; the rank is a running sum over that
-    small histogram and joins back on (group, value).
+    small histogram and joins back on (group, value).  The histogram is sent to
+    every task, so that the rows stay where they are: use it for values that few
+    rows can differ in, such as counts or ratings with two decimals.
     """
     hist = df.groupBy(*group_cols, value_col).agg(F.count(F.lit(1)).alias("_n"))
     above = Window.partitionBy(*group_cols).orderBy(F.col(value_col).desc()).rowsBetween(
         Window.unboundedPreceding, -1)
     hist = hist.withColumn(rank_col, (F.coalesce(F.sum("_n").over(above), F.lit(0)) + 1).cast(T.IntegerType())).drop("_n")
-    return df.join(hist, on=[*group_cols, value_col], how="inner")
+    return df.join(F.broadcast(hist), on=[*group_cols, value_col], how="inner")
 
 
 def top_ranked(df: DataFrame, group_cols: list[str], value_col: str, rank_col: str, k: int) -> DataFrame:

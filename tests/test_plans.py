@@ -7,7 +7,9 @@ import pytest
 
 from playmart import jobs
 from playmart.catalogue import Catalogue
-from playmart.plans import marts
+from playmart.functions.keys import short_key, surrogate_key
+from playmart.operators.ranking import rank_desc
+from playmart.plans import analyses, marts
 
 from .conftest import data_dir
 
@@ -56,3 +58,34 @@ def test_report_reads_the_games_twice_at_most(spark):
     c = Catalogue(spark, data_dir("odd"))
     plan = plan_text(marts.report_from_staging(c.stg_games, c.dims()))
     assert 1 <= plan.count("raw_games.parquet") <= 2
+
+
+def test_links_move_to_their_game_as_ids(spark):
+    c = Catalogue(spark, data_dir("odd"))
+    games, fact = marts.dim_games(c.stg_games), marts.fact_games(c.stg_games)
+    for report in (marts.report_games(fact, games, c.bridges(), c.dims()), marts.report_from_staging(c.stg_games, c.dims())):
+        _, names_join_and_below = plan_text(report).split("HashJoin [kind#", 1)
+        assert "Exchange hashpartitioning(game_key#" in names_join_and_below
+
+
+def test_keys_move_as_bytes(spark):
+    keys = spark.range(3).select(surrogate_key("id").alias("game_key"))
+    others = spark.createDataFrame([("k",), ("K",), ("A" * 32,), ("a" * 32,), (None,)], "game_key string")
+    short = [r[0] for r in keys.union(others).select(short_key("game_key")).collect()]
+    assert len(set(short)) == 8 and [len(k) for k in short[:3]] == [16] * 3 and short[-1] is None
+    links = keys.selectExpr("game_key", "1 genre_id")
+    fact = keys.selectExpr("game_key", "1.5 rating", "null metacritic")
+    games = keys.selectExpr("game_key", "1 game_id", "'A' game_name", "null released")
+    assert {len(r.game_key) for r in analyses.star_links(links, fact, games).collect()} == {16}
+
+
+def test_ranked_rows_stay_where_they_are(spark):
+    rows = spark.range(100).selectExpr("id", "id % 2 g", "id % 7 v")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        ranked = rank_desc(rows, ["g"], "v", "rank")
+        assert "SortMergeJoin" not in plan_text(ranked)
+        assert ranked.where("v = 6").agg({"rank": "max"}).first()[0] == 1 and ranked.count() == 100
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)

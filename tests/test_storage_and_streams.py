@@ -33,6 +33,16 @@ def test_an_interrupted_write_leaves_the_last_version(spark, tmp_path):
     assert rows(store.read("marts", "t")) == [(4,), (5,), (6,)]
 
 
+def test_tables_are_stored_compactly(spark, tmp_path):
+    keys = spark.range(20000).selectExpr("md5(string(id)) game_key", "id % 3 part")
+    store = Warehouse(spark, str(tmp_path))
+    store.write(keys, "marts", "t", partition_by=["part"])
+    size = lambda: sum(p.stat().st_size for p in tmp_path.rglob("*.parquet"))
+    assert size() < 20000 * 22  # of 32 digits a key
+    store.replace_partitions(keys, "marts", "t", ["part"])
+    assert size() < 20000 * 22 and store.read("marts", "t").count() == 20000
+
+
 @pytest.fixture(scope="module")
 def folder_log(spark, tmp_path_factory):
     """The page log of the odd tables as a folder of several files."""
